@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -336,11 +337,22 @@ def maximal_independent_set(
     spark = edges.sparkSession
     keys = tuple(keys)
     key_list = list(keys)
-    store = _RoundStore(spark, state_dir or fresh_dir(spark, "mis"))
+    # The state folder holds a pointer (meta) to its current generation of
+    # round tables; a fresh start opens a new generation, so tables left by
+    # an earlier, different computation are never mixed in.
+    base = _RoundStore(spark, state_dir or fresh_dir(spark, "mis"))
     meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id}
-
-    resumable = state_dir is not None and resume and store.meta() == meta
-    done = _contiguous_prefix(store.progress()) if resumable else []
+    previous = base.meta() if state_dir is not None and resume else None
+    done = []
+    if previous is not None and all(previous.get(k) == v for k, v in meta.items()):
+        store = _RoundStore(spark, base.path("runs", previous["generation"]))
+        done = _contiguous_prefix(store.progress())
+        if done and done[-1][1] == 0:
+            done = []  # the earlier run finished; this is a new run, not a restart
+    if not done:
+        meta["generation"] = uuid.uuid4().hex
+        base.write_meta(meta)
+        store = _RoundStore(spark, base.path("runs", meta["generation"]))
     started = time.perf_counter()
     round_ms: list[int] = []
 
@@ -352,7 +364,6 @@ def maximal_independent_set(
         hot = store.read("hot")
         hot_count = hot.limit(1).count()
     else:
-        store.write_meta(meta)
         ids = endpoints(edges, key_list)
         if vertices is not None:
             ids = ids.unionByName(vertices.select(*key_list, "id")).distinct()

@@ -77,8 +77,11 @@ def endpoint_join(
     right = vertices.withColumnRenamed("id", end)
     if hot is None:
         return edges.join(right, on, how)
+    # The hot set may be keyed more coarsely than the join (for example one
+    # hot set for an edge table shared by several labellings).
+    hot_on = [*[c for c in hot.columns if c != "id"], end]
     hot_keys = F.broadcast(hot.withColumnRenamed("id", end))
-    hot_edges = edges.join(hot_keys, on, "left_semi")
-    cold_edges = edges.join(hot_keys, on, "left_anti")
-    hot_right = F.broadcast(right.join(hot_keys, on, "left_semi"))
+    hot_edges = edges.join(hot_keys, hot_on, "left_semi")
+    cold_edges = edges.join(hot_keys, hot_on, "left_anti")
+    hot_right = F.broadcast(right.join(hot_keys, hot_on, "left_semi"))
     return hot_edges.join(hot_right, on, how).unionByName(cold_edges.join(right, on, how))

@@ -32,11 +32,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the configured work directory, joined with ``parts``.
 
-    Uses ``graphsets.work.dir`` when set, else the checkpoint directory.
-    Raises when neither is configured, rather than silently using
-    machine-local storage.
+    Uses ``graphsets.work.dir`` when set, else the checkpoint directory,
+    else the session's warehouse folder.
     """
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
+    if not base:
+        # Last resort: the warehouse folder, where the session writes managed tables.
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             "no shared work folder: set the session's checkpoint directory "
