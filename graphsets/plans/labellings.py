@@ -145,7 +145,7 @@ def write_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     labels = tables.claimed_labels(spark, data_dir, LABEL_RUN).select("id", "state").distinct()
     path = join_path(_out(spark, "write_labels", out_dir), "labels")
     L.write_labels(labels, path, single_file=True)
-    return L.read_labels(spark, path)
+    return L.read_labels(spark, path, allow_null_state=True)
 
 
 def write_labels_parallel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
