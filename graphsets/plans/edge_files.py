@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from graphsets.operators import graph as G
 from graphsets.operators import mis as M
 from graphsets.operators import verify as V
+from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import SEED
 from graphsets.sources import lines as L
@@ -233,7 +234,15 @@ def compute_verify_edge_files(spark: SparkSession, data_dir: str, out_dir: str |
     paths = good.select("path").distinct()
     back = back.join(paths, "path", "left_semi")
     states = G.resolve_labels(back, ["path"])
-    verdicts = V.verify_mis(states, good, ["path"], subjects=paths, require_complete=True, ignore_self_loops=True)
+    verdicts = V.verify_mis(
+        states,
+        good,
+        ["path"],
+        subjects=paths,
+        require_complete=True,
+        ignore_self_loops=True,
+        hot=hot_vertices(good, ["path"]),
+    )
     vertices = G.endpoints(good, ["path"]).groupBy("path").agg(F.count(F.lit(1)).alias("vertices"))
     labelled = back.groupBy("path").agg(F.count(F.lit(1)).alias("labelled"))
     out = verdicts.join(vertices, "path", "left").join(labelled, "path", "left").fillna(0, ["vertices", "labelled"])
@@ -284,7 +293,13 @@ def _verify_pairs(parsed_e: DataFrame, parsed_l: DataFrame, pairs: DataFrame, st
     )
     states = G.resolve_labels(labels, PAIR)
     return V.verify_mis(
-        states, edges, PAIR, subjects=pairs, require_complete=strict, ignore_self_loops=strict
+        states,
+        edges,
+        PAIR,
+        subjects=pairs,
+        require_complete=strict,
+        ignore_self_loops=strict,
+        hot=hot_vertices(edges, PAIR),
     )
 
 

@@ -9,7 +9,7 @@ and for labellings only when no id is given two different states.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.functions.parse import parse_pair, strict_integer
@@ -60,19 +60,24 @@ def label_conflicts(parsed_labels: DataFrame) -> DataFrame:
     Output ``(path, conflicting_ids, first_conflict_line)``: the smallest
     line number at which a valid line gives an id a state different from an
     earlier line's. Only files with a conflict have a row.
+
+    Each state's first line per id is pre-aggregated map-side, so an id
+    repeated on a huge share of the lines is never gathered in one task; the
+    first conflict is then the second-earliest of those first lines.
     """
-    valid = parsed_labels.where(F.col("valid")).select("path", "line_no", "id", "state")
-    per_id = Window.partitionBy("path", "id")
-    first_state = F.first("state").over(per_id.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0))
-    marked = valid.select(
-        "path",
-        "id",
-        "line_no",
-        F.when(F.col("state") != first_state, F.col("line_no")).alias("differs_at"),
+    valid = parsed_labels.where(F.col("valid"))
+    per_state = valid.groupBy("path", "id", "state").agg(F.min("line_no").alias("first_seen"))
+    per_id = per_state.groupBy("path", "id").agg(
+        F.count(F.lit(1)).alias("n_states"), F.min("first_seen").alias("first_line")
+    )
+    conflicted = per_id.where(F.col("n_states") > 1)
+    later = (
+        per_state.join(conflicted, ["path", "id"])
+        .where(F.col("first_seen") > F.col("first_line"))
+        .groupBy("path", "id")
+        .agg(F.min("first_seen").alias("first_conflict_line"))
     )
-    per_file_id = marked.groupBy("path", "id").agg(F.min("differs_at").alias("first_conflict_line"))
-    conflicted = per_file_id.where(F.col("first_conflict_line").isNotNull())
-    return conflicted.groupBy("path").agg(
+    return later.groupBy("path").agg(
         F.count(F.lit(1)).alias("conflicting_ids"), F.min("first_conflict_line").alias("first_conflict_line")
     )
 
