@@ -44,8 +44,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphsets.functions.priority import beats, priority
-from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED, endpoints, undirected_edges
-from graphsets.operators.skew import endpoint_join, hot_vertices
+from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED, endpoints
+from graphsets.operators.skew import MIN_HOT_DEGREE, endpoint_join, hot_vertices
 from graphsets.sources.workspace import fresh_dir, join_path
 
 DEFAULT_SEED = 42
@@ -360,25 +360,41 @@ def maximal_independent_set(
         last_round, undecided, _ = done[-1]
         round_ms = [entry[2] for entry in done[1:]]
         active_v = store.active_vertices(last_round, key_list)
-        active_e = store.read("edges", f"round={last_round}") if undecided else None
-        hot = store.read("hot")
-        hot_count = hot.limit(1).count()
+        if last_round == 0:
+            active_e = store.read("input_pairs").where(F.col("src") != F.col("dst"))
+        else:
+            active_e = store.read("edges", f"round={last_round}")
+        try:
+            hot = store.read("hot")
+            hot_count = hot.limit(1).count()
+        except Exception:
+            hot, hot_count = None, 0
     else:
-        ids = endpoints(edges, key_list)
+        t0 = time.perf_counter()
+        # One pass over the input: its distinct unordered pairs, self-loops kept
+        # so that vertices whose only edges are loops remain vertices.
+        lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+        pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
+        staged, counts = store.write_observed(
+            pairs, {"rows": F.count(F.lit(1)), "loops": F.count_if(F.col("src") == F.col("dst"))}, "input_pairs"
+        )
+        ids = endpoints(staged, key_list)
         if vertices is not None:
             ids = ids.unionByName(vertices.select(*key_list, "id")).distinct()
-        t0 = time.perf_counter()
         first = ids.select(*key_list, "id", F.lit(UNDECIDED).cast("int").alias("state"))
-        _, counts = store.write_observed(first, {"undecided": F.count(F.lit(1))}, "status", "round=0")
-        undecided = counts["undecided"]
+        _, vcounts = store.write_observed(first, {"undecided": F.count(F.lit(1))}, "status", "round=0")
+        undecided = vcounts["undecided"]
         active_v = store.active_vertices(0, key_list)
-        active_e, counts = store.write_observed(
-            undirected_edges(edges, key_list), {"rows": F.count(F.lit(1))}, "edges", "round=0"
-        )
-        hot, counts = store.write_observed(
-            hot_vertices(active_e, key_list, edge_rows=counts["rows"]), {"rows": F.count(F.lit(1))}, "hot"
-        )
-        hot_count = counts["rows"]
+        active_e = staged.where(F.col("src") != F.col("dst"))
+        edge_rows = counts["rows"] - counts["loops"]
+        if edge_rows >= MIN_HOT_DEGREE:
+            hot, hcounts = store.write_observed(
+                hot_vertices(active_e, key_list, edge_rows=edge_rows), {"rows": F.count(F.lit(1))}, "hot"
+            )
+            hot_count = hcounts["rows"]
+        else:
+            # No vertex can reach the hot degree with fewer edges than that.
+            hot, hot_count = None, 0
         last_round = 0
         store.commit(0, undecided, int((time.perf_counter() - t0) * 1000))
 
@@ -392,21 +408,28 @@ def maximal_independent_set(
             raise RoundLimitExceeded(f"{undecided} vertices still undecided after {max_rounds} rounds")
         t0 = time.perf_counter()
         lost = losers(active_e, key_list, seed, round_no, hasher).persist()
-        winners = active_v.join(lost, [*key_list, "id"], "left_anti")
-        excluded = exclude_neighbors(active_e, winners, key_list, seed, round_no, hasher, hot_or_none)
-        status = (
-            active_v.select(*key_list, "id")
-            .join(lost.withColumn("lost", F.lit(True)), [*key_list, "id"], "left")
-            .join(excluded.withColumn("excluded", F.lit(True)), [*key_list, "id"], "left")
-            .select(
-                *key_list,
-                "id",
-                F.when(F.col("lost").isNull(), F.lit(MEMBER))
-                .when(F.col("excluded").isNotNull(), F.lit(EXCLUDED))
-                .otherwise(F.lit(UNDECIDED))
-                .cast("int")
-                .alias("state"),
-            )
+        # A winner never loses, so the excluded vertices are the losers of
+        # contests whose winning end lost nowhere: one anti join on the
+        # winner, no separate winner table.
+        won = contests(active_e, key_list, seed, round_no, hasher)
+        won = endpoint_join(won, "winner", lost, "left_anti", hot_or_none, key_list)
+        excluded = won.select(*key_list, F.col("loser").alias("id")).distinct()
+        # Every undecided vertex, tagged by whether it lost and whether it was
+        # excluded; one grouping instead of a join per tag.
+        tagged = (
+            active_v.select(*key_list, "id", F.lit(0).alias("lost"), F.lit(0).alias("excluded"))
+            .unionByName(lost.select(*key_list, "id", F.lit(1).alias("lost"), F.lit(0).alias("excluded")))
+            .unionByName(excluded.select(*key_list, "id", F.lit(1).alias("lost"), F.lit(1).alias("excluded")))
+        )
+        flags = tagged.groupBy(*key_list, "id").agg(F.max("lost").alias("lost"), F.max("excluded").alias("excluded"))
+        status = flags.select(
+            *key_list,
+            "id",
+            F.when(F.col("lost") == 0, F.lit(MEMBER))
+            .when(F.col("excluded") == 1, F.lit(EXCLUDED))
+            .otherwise(F.lit(UNDECIDED))
+            .cast("int")
+            .alias("state"),
         )
         written, counts = store.write_observed(
             status, {"undecided": F.count_if(F.col("state") == UNDECIDED)}, "status", f"round={round_no}"

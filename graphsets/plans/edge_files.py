@@ -23,7 +23,7 @@ from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import SEED
 from graphsets.sources import lines as L
-from graphsets.sources.workspace import join_path, work_dir
+from graphsets.sources.workspace import fresh_dir, join_path, work_dir
 
 PAIR = ["graph_path", "labels_path"]
 
@@ -271,27 +271,46 @@ def verify_pairs(requests: DataFrame) -> DataFrame:
     )
 
 
-def _pair_inputs(spark: SparkSession, data_dir: str):
-    parsed_e = _parsed_edges(spark, data_dir)
-    parsed_l = _parsed_labels(spark, data_dir)
+def _stage(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` once under the run's staging folder and read it back.
+
+    Raw lines are parsed (a regular expression per field) and de-duplicated
+    once per job; every later branch of the job reads the staged Parquet
+    instead of repeating that work, and the plans stay small.
+    """
+    path = join_path(root, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _pair_inputs(spark: SparkSession, data_dir: str, root: str):
+    staging = fresh_dir(spark, "staging")
+    parsed_e = _stage(_parsed_edges(spark, data_dir), staging, "edge_lines")
+    parsed_l = _stage(_parsed_labels(spark, data_dir), staging, "label_lines")
     e_status = L.file_quality(parsed_e).select(
         F.col("path").alias("graph_path"), F.col("accepted").alias("graph_ok")
     )
     l_status = label_file_status(parsed_l).select(
         F.col("path").alias("labels_path"), F.col("accepted").alias("labels_ok")
     )
+    # One row per file: small, and read by every later branch.
+    e_status = _stage(e_status, staging, "edge_files")
+    l_status = _stage(l_status, staging, "label_files")
     return parsed_e, parsed_l, e_status, l_status
 
 
 def _verify_pairs(parsed_e: DataFrame, parsed_l: DataFrame, pairs: DataFrame, strict: bool) -> DataFrame:
     """Verify each (graph_path, labels_path) in ``pairs`` (both files accepted)."""
+    staging = fresh_dir(pairs.sparkSession, "staging")
     edges = pairs.join(
         parsed_e.where(F.col("valid")).select(F.col("path").alias("graph_path"), "src", "dst"), "graph_path"
     )
+    edges = _stage(edges, staging, "pair_edges")
     labels = pairs.join(
         parsed_l.where(F.col("valid")).select(F.col("path").alias("labels_path"), "id", "state"), "labels_path"
     )
-    states = G.resolve_labels(labels, PAIR)
+    states = _stage(G.resolve_labels(labels, PAIR), staging, "pair_states")
+    pairs = _stage(pairs, staging, "pairs")
     return V.verify_mis(
         states,
         edges,
@@ -303,7 +322,7 @@ def _verify_pairs(parsed_e: DataFrame, parsed_l: DataFrame, pairs: DataFrame, st
     )
 
 
-def verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each verify request's labelling file against its graph file.
 
     ``status`` is ``missing`` when either path has no lines, ``bad_input``
@@ -312,7 +331,7 @@ def verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (graph, labelling) pair is verified once, however often it is requested.
     """
     requests = verify_pairs(tables.job_requests(spark, data_dir))
-    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir)
+    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir, _out(spark, "verify_job", out_dir))
     req = requests.join(e_status, "graph_path", "left").join(l_status, "labels_path", "left")
     status = (
         F.when(F.col("graph_ok").isNull() | F.col("labels_ok").isNull(), F.lit("missing"))
@@ -335,14 +354,15 @@ def verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def verify_edge_file_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_edge_file_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict verdict per distinct (graph file, labelling file) pair named in verify requests.
 
     Pairs whose files are both present are reported; a pair with an invalid
     line or conflicting id gets ``bad_input`` and null counts.
     """
     requests = verify_pairs(tables.job_requests(spark, data_dir))
-    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir)
+    root = _out(spark, "verify_edge_file_claims", out_dir)
+    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir, root)
     pairs = requests.select(*PAIR).distinct().join(e_status, "graph_path").join(l_status, "labels_path")
     good = pairs.where(F.col("graph_ok") & F.col("labels_ok")).select(*PAIR)
     verdicts = _verify_pairs(parsed_e, parsed_l, good, strict=True)
@@ -355,10 +375,11 @@ def verify_edge_file_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_file_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each verify request's (graph, labelling) pair: labelled, missing, extra, odd and conflicting ids."""
     requests = verify_pairs(tables.job_requests(spark, data_dir))
-    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir)
+    root = _out(spark, "label_file_coverage", out_dir)
+    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir, root)
     pairs = requests.select(*PAIR).distinct().join(e_status.select("graph_path"), "graph_path").join(
         l_status.select("labels_path"), "labels_path"
     )
@@ -405,7 +426,7 @@ def run_job_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     root = _out(spark, "run_job_requests", out_dir)
     requests = tables.job_requests(spark, data_dir)
-    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir)
+    parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir, root)
     cmd = F.get(F.col("args"), 0)
     usable = (F.size("args") == 3) & cmd.isin("compute", "verify")
     req = requests.select(

@@ -33,6 +33,7 @@ def test_mis_with_hot_vertices_matches(spark, monkeypatch):
     plain = {tuple(r) for r in M.maximal_independent_set(edges).labels.collect()}
     import graphsets.operators.mis as mis_module
 
+    monkeypatch.setattr(mis_module, "MIN_HOT_DEGREE", 50)
     monkeypatch.setattr(mis_module, "hot_vertices", lambda e, k, edge_rows: hot_vertices(e, k, edge_rows, min_degree=50))
     split = {tuple(r) for r in M.maximal_independent_set(edges).labels.collect()}
     assert plain == split
