@@ -9,9 +9,11 @@ loops AS (SELECT DISTINCT src AS id FROM follow_edges WHERE src = dst),
 mem AS (SELECT run_id, id FROM st WHERE state = 1),
 nb AS (SELECT a AS id, b AS nbr FROM p UNION ALL SELECT b, a FROM p),
 covered AS (SELECT DISTINCT mem.run_id, nb.id FROM nb JOIN mem ON mem.id = nb.nbr),
+half AS MATERIALIZED (SELECT m1.run_id, p.a, p.b FROM p JOIN mem m1 ON m1.id = p.a),
+adj AS MATERIALIZED (SELECT half.run_id, count(*) AS n FROM half JOIN mem m2 ON m2.run_id = half.run_id AND m2.id = half.b GROUP BY 1),
 counts AS (
   SELECT r.run_id,
-    (SELECT count(*) FROM p JOIN mem m1 ON m1.id = p.a JOIN mem m2 ON m2.id = p.b AND m2.run_id = m1.run_id WHERE m1.run_id = r.run_id) AS n_adjacent,
+    coalesce((SELECT n FROM adj WHERE adj.run_id = r.run_id), 0) AS n_adjacent,
     (SELECT count(*) FROM mem WHERE mem.run_id = r.run_id AND mem.id IN (SELECT id FROM loops)) AS n_self_loop,
     (SELECT count(*) FROM st WHERE st.run_id = r.run_id AND st.state = -1 AND st.id IN (SELECT id FROM ends)
        AND NOT EXISTS (SELECT 1 FROM covered c WHERE c.run_id = st.run_id AND c.id = st.id)) AS n_uncovered,

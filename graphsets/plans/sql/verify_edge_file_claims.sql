@@ -62,11 +62,13 @@ mem AS (SELECT graph_path, labels_path, id FROM st WHERE state = 1),
 nb AS (SELECT graph_path, labels_path, a AS id, b AS nbr FROM pp UNION ALL SELECT graph_path, labels_path, b, a FROM pp),
 covered AS (SELECT DISTINCT nb.graph_path, nb.labels_path, nb.id FROM nb JOIN mem USING (graph_path, labels_path)
             WHERE mem.id = nb.nbr),
+half AS MATERIALIZED (SELECT pp.graph_path, pp.labels_path, pp.b FROM pp JOIN mem m1
+                      ON m1.graph_path = pp.graph_path AND m1.labels_path = pp.labels_path AND m1.id = pp.a),
+adj AS MATERIALIZED (SELECT half.graph_path, half.labels_path, count(*) AS n FROM half JOIN mem m2
+                     ON m2.graph_path = half.graph_path AND m2.labels_path = half.labels_path AND m2.id = half.b GROUP BY 1, 2),
 verdict AS (
   SELECT p.graph_path, p.labels_path,
-    (SELECT count(*) FROM pp JOIN mem m1 ON m1.graph_path = pp.graph_path AND m1.labels_path = pp.labels_path AND m1.id = pp.a
-                             JOIN mem m2 ON m2.graph_path = pp.graph_path AND m2.labels_path = pp.labels_path AND m2.id = pp.b
-     WHERE pp.graph_path = p.graph_path AND pp.labels_path = p.labels_path) AS n_adjacent,
+    coalesce((SELECT n FROM adj WHERE adj.graph_path = p.graph_path AND adj.labels_path = p.labels_path), 0) AS n_adjacent,
     (SELECT count(DISTINCT pe.src) FROM pe JOIN mem ON mem.graph_path = pe.graph_path AND mem.labels_path = pe.labels_path AND mem.id = pe.src
      WHERE pe.src = pe.dst AND pe.graph_path = p.graph_path AND pe.labels_path = p.labels_path) AS n_self_loop,
     (SELECT count(*) FROM st WHERE st.graph_path = p.graph_path AND st.labels_path = p.labels_path AND st.state = -1
