@@ -139,3 +139,73 @@ def stream_ingest_edge_lines(spark: SparkSession, data_dir: str, out_dir: str |
     _run(p.writeStream.foreachBatch(write), join_path(root, "checkpoint"))
     edges = _read_batches(spark, join_path(root, "edges"), "path STRING, line_no BIGINT, src BIGINT, dst BIGINT")
     return edges.dropDuplicates(["path", "line_no"]).select("path", "line_no", "src", "dst")
+
+
+def mis_incremental_update(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_share: float = 0.9
+) -> DataFrame:
+    """Keep a stored maximal independent set valid while new follows stream in.
+
+    The set stored first is the seeded set of the rows ingested before the
+    ``stored_share`` quantile of ``ingested_at``; the later rows then arrive
+    as a stream. Each micro-batch repairs the latest stored labelling with
+    :func:`graphsets.operators.repair.repair_mis`, which only revisits the
+    neighbourhood of the new edges, and stores the result as a new version.
+    A replayed batch rewrites its own version, so restarts neither lose nor
+    double a batch. Returns the latest labelling ``(id, state,
+    decided_round, version)``: a maximal independent set of all rows so far.
+    """
+    from graphsets.operators.mis import maximal_independent_set
+    from graphsets.operators.repair import repair_mis
+
+    root = _job_dir(spark, "mis_incremental_update", data_dir, out_dir)
+    follows = tables.follow_edges(spark, data_dir, with_times=True)
+    try:
+        cutoff = spark.read.parquet(join_path(root, "cutoff")).collect()[0]["cutoff"]
+    except Exception:
+        cutoff = follows.agg(F.percentile_approx(F.unix_micros("ingested_at"), stored_share, 10_000)).collect()[0][0]
+        spark.range(1).select(F.lit(cutoff).cast("long").alias("cutoff")).write.mode("overwrite").parquet(
+            join_path(root, "cutoff")
+        )
+    arrived_late = F.unix_micros("ingested_at") >= F.lit(cutoff)
+
+    labels_root = join_path(root, "labels")
+    try:
+        spark.read.parquet(join_path(labels_root, "version=0")).limit(1).count()
+    except Exception:
+        base = follows.where(~arrived_late).select("src", "dst")
+        base.write.mode("overwrite").parquet(join_path(root, "base_edges"))
+        stored = maximal_independent_set(
+            spark.read.parquet(join_path(root, "base_edges")), state_dir=join_path(root, "base_state"), input_id=data_dir
+        )
+        stored.labels.write.mode("overwrite").parquet(join_path(labels_root, "version=0"))
+
+    def latest_before(version: int) -> DataFrame:
+        versions = spark.read.parquet(labels_root).where(F.col("version") < version)
+        last = versions.agg(F.max("version")).collect()[0][0]
+        return versions.where(F.col("version") == last).select("id", "state", "decided_round")
+
+    def repair(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        arrivals = join_path(root, "arrivals")
+        batch.select("src", "dst").write.mode("overwrite").parquet(join_path(arrivals, f"version={version}"))
+        earlier = spark.read.schema("src BIGINT, dst BIGINT, version INT").parquet(arrivals).where(
+            F.col("version") < version
+        )
+        old_edges = spark.read.parquet(join_path(root, "base_edges")).unionByName(earlier.select("src", "dst"))
+        new_edges = spark.read.parquet(join_path(arrivals, f"version={version}"))
+        repaired = repair_mis(
+            latest_before(version),
+            old_edges,
+            new_edges,
+            state_dir=join_path(root, "repair_state", f"version={version}"),
+        )
+        repaired.select("id", "state", "decided_round").write.mode("overwrite").parquet(
+            join_path(labels_root, f"version={version}")
+        )
+
+    stream = _stream(spark, data_dir, "follow_edges", FOLLOW_SCHEMA).where(arrived_late)
+    _run(stream.writeStream.foreachBatch(repair), join_path(root, "checkpoint"))
+    versions = spark.read.parquet(labels_root)
+    last = versions.agg(F.max("version")).collect()[0][0]
+    return versions.where(F.col("version") == last).select("id", "state", "decided_round", "version")
