@@ -389,7 +389,7 @@ def maximal_independent_set(
         edge_rows = counts["rows"] - counts["loops"]
         if edge_rows >= MIN_HOT_DEGREE:
             hot, hcounts = store.write_observed(
-                hot_vertices(active_e, key_list, edge_rows=edge_rows), {"rows": F.count(F.lit(1))}, "hot"
+                hot_vertices(active_e, key_list, edge_rows=edge_rows, materialize=False), {"rows": F.count(F.lit(1))}, "hot"
             )
             hot_count = hcounts["rows"]
         else:

@@ -12,6 +12,10 @@ def _hub_graph(spark):
     return spark.createDataFrame(rows, "src BIGINT, dst BIGINT")
 
 
+def test_no_hot_set_when_no_vertex_can_reach_the_threshold(spark):
+    assert hot_vertices(_hub_graph(spark)) is None
+
+
 def test_threshold_bounds_the_hot_set():
     assert hot_threshold(10**12, max_hot=100_000) == 20_000_000
     assert hot_threshold(10, max_hot=100_000, min_degree=1) == 1
@@ -34,7 +38,9 @@ def test_mis_with_hot_vertices_matches(spark, monkeypatch):
     import graphsets.operators.mis as mis_module
 
     monkeypatch.setattr(mis_module, "MIN_HOT_DEGREE", 50)
-    monkeypatch.setattr(mis_module, "hot_vertices", lambda e, k, edge_rows: hot_vertices(e, k, edge_rows, min_degree=50))
+    monkeypatch.setattr(
+        mis_module, "hot_vertices", lambda e, k, edge_rows, materialize: hot_vertices(e, k, edge_rows, min_degree=50, materialize=False)
+    )
     split = {tuple(r) for r in M.maximal_independent_set(edges).labels.collect()}
     assert plain == split
 
