@@ -154,7 +154,7 @@ def aggregate_neighbors(
     loops: bool = False,
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Per-vertex aggregates over neighbours: GraphX-style message passing.
+    """Per-vertex aggregates over neighbours, as message passing along edges.
 
     Each edge is seen from both ends; the receiving vertex's attributes are
     ``self_<attr>`` and the sender's ``nbr_<attr>``, with ``nbr_id`` the

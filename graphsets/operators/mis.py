@@ -50,6 +50,8 @@ from graphsets.sources.workspace import fresh_dir, join_path
 
 DEFAULT_SEED = 42
 DEFAULT_MAX_ROUNDS = 100
+# Edge tables at least this large are rewritten after a round; smaller ones are filtered lazily.
+REWRITE_EDGE_ROWS = 1_000_000
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -265,6 +267,12 @@ class _RoundStore:
         values = obs.get
         return written, {name: int(values[name] or 0) for name in metrics}
 
+    def edges(self, round_no: int) -> DataFrame:
+        """The edge table written after ``round_no`` (round 0: the distinct input pairs)."""
+        if round_no == 0:
+            return self.read("input_pairs").where(F.col("src") != F.col("dst"))
+        return self.read("edges", f"round={round_no}")
+
     def active_vertices(self, round_no: int, keys: list[str]) -> DataFrame:
         """Vertices still undecided after ``round_no``."""
         status = self.read("status", f"round={round_no}")
@@ -281,22 +289,32 @@ class _RoundStore:
         row = self.spark.range(1).select(F.lit(json.dumps(meta, sort_keys=True)).alias("meta"))
         row.write.mode("overwrite").parquet(self.path("meta"))
 
-    def progress(self) -> list[tuple[int, int, int]]:
-        """Committed rounds as (round, undecided, elapsed_ms), in order."""
+    def progress(self) -> list[tuple[int, int, int, int]]:
+        """Committed rounds as (round, undecided, elapsed_ms, edges_round), in order."""
         try:
-            rows = self.read("progress").select("round", "undecided", "elapsed_ms").collect()
+            rows = self.read("progress").select("round", "undecided", "elapsed_ms", "edges_round").collect()
         except Exception:
             return []
-        return sorted((int(r["round"]), int(r["undecided"]), int(r["elapsed_ms"])) for r in rows)
+        return sorted(
+            (int(r["round"]), int(r["undecided"]), int(r["elapsed_ms"]), int(r["edges_round"])) for r in rows
+        )
 
-    def commit(self, round_no: int, undecided: int, elapsed_ms: int) -> None:
+    def commit(self, round_no: int, undecided: int, elapsed_ms: int, edges_round: int) -> None:
         row = self.spark.range(1).select(
-            F.lit(int(undecided)).cast("long").alias("undecided"), F.lit(int(elapsed_ms)).cast("long").alias("elapsed_ms")
+            F.lit(int(undecided)).cast("long").alias("undecided"),
+            F.lit(int(elapsed_ms)).cast("long").alias("elapsed_ms"),
+            F.lit(int(edges_round)).cast("long").alias("edges_round"),
         )
         row.write.mode("overwrite").parquet(self.path("progress", f"round={round_no}"))
 
 
-def _contiguous_prefix(progress: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def _between(edges: DataFrame, vertices: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    """The edges with both ends in ``vertices``."""
+    kept = endpoint_join(edges, "src", vertices, "left_semi", hot, keys)
+    return endpoint_join(kept, "dst", vertices, "left_semi", hot, keys)
+
+
+def _contiguous_prefix(progress: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     done = []
     for expected, entry in enumerate(progress):
         if entry[0] != expected:
@@ -357,18 +375,17 @@ def maximal_independent_set(
     round_ms: list[int] = []
 
     if done:
-        last_round, undecided, _ = done[-1]
+        last_round, undecided, _, edges_round = done[-1]
         round_ms = [entry[2] for entry in done[1:]]
         active_v = store.active_vertices(last_round, key_list)
-        if last_round == 0:
-            active_e = store.read("input_pairs").where(F.col("src") != F.col("dst"))
-        else:
-            active_e = store.read("edges", f"round={last_round}")
+        base_e = store.edges(edges_round)
+        base_rows = base_e.count()
         try:
             hot = store.read("hot")
             hot_count = hot.limit(1).count()
         except Exception:
             hot, hot_count = None, 0
+        active_e = base_e if edges_round == last_round else _between(base_e, active_v, hot if hot_count else None, key_list)
     else:
         t0 = time.perf_counter()
         # One pass over the input: its distinct unordered pairs, self-loops kept
@@ -387,6 +404,7 @@ def maximal_independent_set(
         active_v = store.active_vertices(0, key_list)
         active_e = staged.where(F.col("src") != F.col("dst"))
         edge_rows = counts["rows"] - counts["loops"]
+        base_e, base_rows, edges_round = active_e, edge_rows, 0
         if edge_rows >= MIN_HOT_DEGREE:
             hot, hcounts = store.write_observed(
                 hot_vertices(active_e, key_list, edge_rows=edge_rows, materialize=False), {"rows": F.count(F.lit(1))}, "hot"
@@ -396,7 +414,7 @@ def maximal_independent_set(
             # No vertex can reach the hot degree with fewer edges than that.
             hot, hot_count = None, 0
         last_round = 0
-        store.commit(0, undecided, int((time.perf_counter() - t0) * 1000))
+        store.commit(0, undecided, int((time.perf_counter() - t0) * 1000), edges_round)
 
     hot_or_none = hot if hot_count else None
     round_no = last_round
@@ -437,14 +455,18 @@ def maximal_independent_set(
         lost.unpersist()
         undecided = counts["undecided"]
         next_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
-        if undecided > 0:
-            kept = endpoint_join(active_e, "src", next_v, "left_semi", hot_or_none, key_list)
-            kept = endpoint_join(kept, "dst", next_v, "left_semi", hot_or_none, key_list)
-            next_e = store.write(kept, "edges", f"round={round_no}")
+        # The edges between the still undecided vertices are always the last
+        # written edge table filtered by the current undecided set, so the
+        # plan never grows. They are written again only while that table is
+        # large; a small one is cheaper to filter than to rewrite.
+        kept = _between(base_e, next_v, hot_or_none, key_list)
+        if undecided > 0 and base_rows >= REWRITE_EDGE_ROWS:
+            next_e, ecounts = store.write_observed(kept, {"rows": F.count(F.lit(1))}, "edges", f"round={round_no}")
+            base_e, base_rows, edges_round = next_e, ecounts["rows"], round_no
         else:
-            next_e = active_e.limit(0)
+            next_e = kept
         elapsed = int((time.perf_counter() - t0) * 1000)
-        store.commit(round_no, undecided, elapsed)
+        store.commit(round_no, undecided, elapsed, edges_round)
         round_ms.append(elapsed)
         active_v, active_e = next_v, next_e
 

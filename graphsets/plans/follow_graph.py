@@ -64,7 +64,8 @@ def graph_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = tables.claimed_labels(spark, data_dir)
     runs = sorted(r["run_id"] for r in labels.select("run_id").distinct().collect())
     ends = G.endpoints(tables.follow_edges(spark, data_dir))
-    per_run_ends = ends.select(F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_id"), "id")
+    run_list = F.array(*[F.lit(r) for r in runs]) if runs else F.array().cast("array<string>")
+    per_run_ends = ends.select(F.explode(run_list).alias("run_id"), "id")
     resolved = G.resolve_labels(labels, ["run_id"])
     return resolved.join(per_run_ends, ["run_id", "id"], "full").select(
         "run_id",

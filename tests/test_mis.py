@@ -140,13 +140,17 @@ def test_trace_and_summary(spark):
 
 
 def test_round_limit_raises(spark):
-    import pytest
-
     with pytest.raises(M.RoundLimitExceeded):
         M.maximal_independent_set(_edges(spark, [(i, i + 1) for i in range(1, 100)]), max_rounds=1)
 
 
-def test_resume_after_stop_equals_uninterrupted(spark, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("rewrite_rows", [0, 10**9])
+def test_resume_after_stop_equals_uninterrupted(spark, tmp_path, monkeypatch, rewrite_rows):
+    # Both ways of carrying the remaining edges: rewritten every round, or filtered lazily.
+    monkeypatch.setattr(M, "REWRITE_EDGE_ROWS", rewrite_rows)
     rng = random.Random(11)
     pairs = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(900)]
     e = _edges(spark, pairs)
