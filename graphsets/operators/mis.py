@@ -417,6 +417,7 @@ def maximal_independent_set(
         store.commit(0, undecided, int((time.perf_counter() - t0) * 1000), edges_round)
 
     hot_or_none = hot if hot_count else None
+    cached_e = None
     round_no = last_round
     while undecided > 0:
         if stop_after is not None and round_no >= stop_after:
@@ -425,12 +426,13 @@ def maximal_independent_set(
         if round_no > max_rounds:
             raise RoundLimitExceeded(f"{undecided} vertices still undecided after {max_rounds} rounds")
         t0 = time.perf_counter()
-        lost = losers(active_e, key_list, seed, round_no, hasher).persist()
+        # Each edge's contest is hashed once per round and reused by both steps.
+        played = contests(active_e, key_list, seed, round_no, hasher).persist()
+        lost = played.select(*key_list, F.col("loser").alias("id")).distinct().persist()
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the
         # winner, no separate winner table.
-        won = contests(active_e, key_list, seed, round_no, hasher)
-        won = endpoint_join(won, "winner", lost, "left_anti", hot_or_none, key_list)
+        won = endpoint_join(played, "winner", lost, "left_anti", hot_or_none, key_list)
         excluded = won.select(*key_list, F.col("loser").alias("id")).distinct()
         # Every undecided vertex, tagged by whether it lost and whether it was
         # excluded; one grouping instead of a join per tag.
@@ -453,6 +455,7 @@ def maximal_independent_set(
             status, {"undecided": F.count_if(F.col("state") == UNDECIDED)}, "status", f"round={round_no}"
         )
         lost.unpersist()
+        played.unpersist()
         undecided = counts["undecided"]
         next_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
         # The edges between the still undecided vertices are always the last
@@ -460,16 +463,23 @@ def maximal_independent_set(
         # plan never grows. They are written again only while that table is
         # large; a small one is cheaper to filter than to rewrite.
         kept = _between(base_e, next_v, hot_or_none, key_list)
+        if cached_e is not None:
+            cached_e.unpersist()
+            cached_e = None
         if undecided > 0 and base_rows >= REWRITE_EDGE_ROWS:
             next_e, ecounts = store.write_observed(kept, {"rows": F.count(F.lit(1))}, "edges", f"round={round_no}")
             base_e, base_rows, edges_round = next_e, ecounts["rows"], round_no
         else:
-            next_e = kept
+            # Used twice next round; cached, with a lineage of fixed length
+            # (written edges filtered by the written vertex states).
+            next_e = cached_e = kept.persist()
         elapsed = int((time.perf_counter() - t0) * 1000)
         store.commit(round_no, undecided, elapsed, edges_round)
         round_ms.append(elapsed)
         active_v, active_e = next_v, next_e
 
+    if cached_e is not None:
+        cached_e.unpersist()
     final_check_ms = 0
     round_ms.append(final_check_ms)
     total_ms = int((time.perf_counter() - started) * 1000) + sum(entry[2] for entry in done)

@@ -200,7 +200,7 @@ def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``(path, id, state, decided_round)``.
     """
     root = _out(spark, "compute_job", out_dir)
-    parsed = _parsed_edges(spark, data_dir)
+    parsed = _stage(_parsed_edges(spark, data_dir), fresh_dir(spark, "staging"), "edge_lines")
     L.file_quality(parsed).where(~F.col("accepted")).select("path", "first_bad_line", "bad_lines").write.mode(
         "overwrite"
     ).parquet(join_path(root, "rejected"))

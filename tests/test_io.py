@@ -41,3 +41,24 @@ def test_write_labels_by_gives_one_file_per_folder(spark, tmp_path):
     back = L.read_labels_by(spark, root, "graph")
     assert sorted(set(r["graph"] for r in back.collect())) == ["a/x.csv", "b"]
     assert back.count() == 40
+
+
+def test_compute_then_verify_files_round_trip(spark, tmp_path):
+    from graphsets.plans.jobs import compute_file, verify_file
+
+    graph = tmp_path / "line_100.csv"
+    graph.write_text("".join(f"{i},{i + 1}\n" for i in range(1, 100)) + "7,7\n")
+    out = str(tmp_path / "labels")
+    # An earlier output in the target folder is replaced.
+    L.write_labels(spark.createDataFrame([(999, 1)], "id BIGINT, state INT"), out)
+    result = compute_file(spark, str(graph), out)
+    assert len(_data_files(out)) == 1
+    back = sorted(tuple(r) for r in L.read_labels(spark, out).collect())
+    assert len(back) == 100 and all(i != 999 for i, _ in back)
+    assert sum(1 for _, s in back if s == 1) == 44
+    strict = verify_file(spark, str(graph), out, require_complete=True, ignore_self_loops=True).collect()[0]
+    assert (strict["is_mis"], strict["reason"]) == (True, "ok")
+    default = verify_file(spark, str(graph), out).collect()[0]
+    # The loop on vertex 7 counts against it only if 7 is a member.
+    assert default["n_self_loop"] == (1 if dict(back)[7] == 1 else 0)
+    assert result.summary().collect()[0]["total_vertices"] == 100
