@@ -426,8 +426,9 @@ def maximal_independent_set(
         if round_no > max_rounds:
             raise RoundLimitExceeded(f"{undecided} vertices still undecided after {max_rounds} rounds")
         t0 = time.perf_counter()
-        # Each edge's contest is hashed once per round and reused by both steps.
-        played = contests(active_e, key_list, seed, round_no, hasher).persist()
+        # Contests are a projection (two hashes per edge); recomputing them
+        # for the second step is cheaper than caching an edge-sized table.
+        played = contests(active_e, key_list, seed, round_no, hasher)
         lost = played.select(*key_list, F.col("loser").alias("id")).distinct().persist()
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the
@@ -455,7 +456,6 @@ def maximal_independent_set(
             status, {"undecided": F.count_if(F.col("state") == UNDECIDED)}, "status", f"round={round_no}"
         )
         lost.unpersist()
-        played.unpersist()
         undecided = counts["undecided"]
         next_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
         # The edges between the still undecided vertices are always the last
