@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from graphsets.functions.parse import parse_pair, strict_integer
 
-LINES_SCHEMA = "path STRING, line_no BIGINT, line STRING"
-
-
 def parse_edge_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """``(path, line_no, line)`` → ``(path, line_no, src, dst, valid[, line])``; ids null when invalid."""
     p = parse_pair(F.col("line"), "bigint")
