@@ -31,7 +31,7 @@ def _merge(new: pa.Table, history: pa.Table) -> pa.Table:
     """The groups of one range of digests: the history's, with new members, and the new ones."""
 
     def columns(table: pa.Table) -> list[np.ndarray]:
-        if not table.num_rows:  # such a table comes without columns
+        if not table.column_names:  # Spark passes a missing side so
             return [np.empty((0, DIGEST), np.uint8), *np.empty((3, 0), np.int64)]
         digests = np.frombuffer(b"".join(table["digest"].to_pylist()), np.uint8).reshape(-1, DIGEST)
         return [digests, *[table[name].to_numpy().copy() for name in ("n", "fewer", "id")]]
