@@ -19,37 +19,25 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), IGNORED, "").cast("binary"), 256)
 
 
-def _best(rows: DataFrame) -> DataFrame:
-    """One row per digest: how many rows have it, and of these the longest text, then smallest id."""
-    best = F.min(F.struct((-F.col("n_chars")).alias("fewer"), "id"))
-    return rows.groupBy("digest").agg(F.count("*").alias("n"), best.alias("best")).select(
-        "digest", "n", "best.fewer", "best.id"
-    )
-
-
-def _merge(new: pa.Table, history: pa.Table) -> pa.Table:
+def _merge(found: pa.Table) -> pa.Table:
     """The groups of one range of digests: the history's, with new members, and the new ones."""
-
-    def columns(table: pa.Table) -> list[np.ndarray]:
-        if not table.column_names:  # Spark passes a missing side so
-            return [np.empty((0, DIGEST), np.uint8), *np.empty((3, 0), np.int64)]
-        digests = np.frombuffer(b"".join(table["digest"].to_pylist()), np.uint8).reshape(-1, DIGEST)
-        return [digests, *[table[name].to_numpy().copy() for name in ("n", "fewer", "id")]]
-
-    digests, n, fewer, ids = columns(new)
-    old_digests, old_n, old_fewer, old_ids = columns(history)
-    at = DigestIndex(old_digests).find(digests)
-    known = at >= 0
-    at = at[known]
+    digests = np.frombuffer(b"".join(found["digest"].to_pylist()), np.uint8).reshape(-1, DIGEST)
+    old, n, fewer, ids = [found[name].to_numpy() for name in ("old", "n", "fewer", "id")]
+    new = ~old
+    old_n, old_fewer, old_ids = n[old], fewer[old], ids[old]
+    at = DigestIndex(digests[old]).find(digests[new])
+    known = np.flatnonzero(new)[at >= 0]
+    at = at[at >= 0]
     old_n[at] += n[known]
     wins = (fewer[known] < old_fewer[at]) | ((fewer[known] == old_fewer[at]) & (ids[known] < old_ids[at]))
     old_ids[at[wins]] = ids[known][wins]
-    merged = np.concatenate([old_digests, digests[~known]])
+    new[known] = False
+    merged = np.concatenate([digests[old], digests[new]])
     return pa.table(
         {
             "digest": pa.array([row.tobytes() for row in merged], pa.binary()),
-            "group_size": np.concatenate([old_n, n[~known]]),
-            "keep_id": np.concatenate([old_ids, ids[~known]]),
+            "group_size": np.concatenate([old_n, n[new]]),
+            "keep_id": np.concatenate([old_ids, ids[new]]),
         }
     )
 
@@ -84,10 +72,14 @@ def exact_duplicates(
         ),
         "digests",
     )
-    part = F.pmod(F.xxhash64("digest"), F.lit(1 + rows.count() // digests_per_index)).alias("part")
-    new, history = [_best(rows.where(F.col("old") == old)).select("*", part) for old in (False, True)]
-    groups = new.groupBy("part").cogroup(history.groupBy("part")).applyInArrow(
-        _merge, "digest binary, group_size long, keep_id long"
+    # Of each part's rows with a digest: how many, and the longest text's fewest-first rank and id.
+    best = F.min(F.struct((-F.col("n_chars")).alias("fewer"), "id"))
+    found = rows.groupBy("digest", "old").agg(F.count("*").alias("n"), best.alias("best"))
+    part = F.pmod(F.xxhash64("digest"), F.lit(1 + rows.count() // digests_per_index))
+    groups = (
+        found.select("digest", "old", "n", "best.fewer", "best.id", part.alias("part"))
+        .groupBy("part")
+        .applyInArrow(_merge, "digest binary, group_size long, keep_id long")
     )
     return rows.join(groups, "digest").select(
         F.nullif("id", last).alias(doc_id),
