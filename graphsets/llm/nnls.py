@@ -7,18 +7,18 @@ import numpy as np
 
 def nnls(a: np.ndarray, b: np.ndarray, tolerance: float = 1e-8) -> np.ndarray:
     """The ``x >= 0`` that minimises ``|a @ x - b|``. At most ``len(b)`` coefficients are positive."""
-    gram, target = a.T @ a, a.T @ b
     x = np.zeros(a.shape[1])
     active = np.zeros(len(x), bool)
-    limit = tolerance * max(1.0, float(np.abs(target).max(initial=0.0)))
+    limit = tolerance * max(1.0, float(np.abs(a.T @ b).max(initial=0.0)))
     for _ in range(3 * len(x)):
-        gradient = np.where(active, -np.inf, target - gram @ x)
+        gradient = np.where(active, -np.inf, a.T @ (b - a @ x))
         if active.sum() >= len(b) or gradient.max(initial=-np.inf) <= limit:
             break
         active[gradient.argmax()] = True
         while True:
             on = np.flatnonzero(active)
-            trial = np.linalg.lstsq(gram[np.ix_(on, on)], target[on], rcond=None)[0]
+            own = a[:, on]
+            trial = np.linalg.solve(own.T @ own + 1e-12 * np.eye(len(on)), own.T @ b)
             if trial.min(initial=1.0) > 0:
                 x[:] = 0.0
                 x[on] = trial

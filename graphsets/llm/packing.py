@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +33,15 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
 
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
     """
-    end = np.array([END_ID], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokens(tokenizer)
+        encoder = word_tokens(tokenizer, END_ID)
         for batch in batches:
-            texts = (value.as_py() or "" for value in batch.column(1))
-            ids = [found + end for found in encoder.encode(texts)]
-            sizes = pa.array([len(found) // 4 for found in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), sizes], ["id", "ids", "tokens"])
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                ids = encoder.encode(part.column(1))
+                tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, tokens], ["id", "ids", "tokens"])
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(encode, "id long, ids binary, tokens long")
 

@@ -27,23 +27,33 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def _chunk_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of texts that lie end to end in ``data``, and the number of words up to each end."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hashes of the byte strings ``data[start:stop]``.
+
+    A string's hash is its bytes as a polynomial: a difference of running sums, shifted to power 0.
+    """
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+
+
+def find_words(data: np.ndarray, ends: np.ndarray, cut: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and stop in texts that lie end to end in ``data``.
+
+    Words also end where a text does, and before the bytes that ``cut`` marks.
+    """
     space = _SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[ends] = edge[0] = True
+    if cut is not None:
+        edge[:-1] |= cut
     before = np.concatenate([[True], space[:-1]]) | edge[:-1]
     after = np.concatenate([space[1:], [True]]) | edge[1:]
-    starts, stops = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    # A word's hash is its bytes as a polynomial: a difference of running sums, shifted to power 0.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
-    return hashes, np.searchsorted(starts, ends)
+    return np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The 64-bit hashes of each text's words, in order; a null text has none."""
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of about a million bytes of texts at a time, and where each text ends in them."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -51,11 +61,17 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + _CHUNK, "right")) - 1)
-        hashes, ends = _chunk_words(data[at[first] : at[last]], at[first + 1 : last + 1] - at[first])
-        yield from np.split(hashes, ends[:-1])
+        yield data[at[first] : at[last]], at[first + 1 : last + 1] - at[first]
         first = last
 
 
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The 64-bit hashes of each text's words, in order; a null text has none."""
+    for data, ends in text_chunks(texts):
+        starts, stops = find_words(data, ends)
+        yield from np.split(span_hashes(data, starts, stops), np.searchsorted(starts, ends[:-1]))
+
+
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     """The hashes of all runs of ``n`` words, in order; a shorter text is one run of its words."""
     if not len(words):
