@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphsets.llm.chaining import align, chains
@@ -21,8 +21,10 @@ from graphsets.llm.shingles import ngrams, word_hashes
 
 #: Words in a seed, and runs of which the one with the least hash becomes a seed.
 SEED, WINNOW = 8, 16
-#: Beyond the first and last seed of a passage there may be so many more of its words.
-MARGIN = SEED + WINNOW
+#: Beyond the first and last seed of a passage there may be nearly so many more of its words.
+MARGIN = WINNOW + 4
+#: A stretch of so many words has two seeds at least; shorter ones are not looked at.
+STRETCH = SEED + 2 * WINNOW - 1
 #: Words passed between two seeds cost so much of a seed's worth.
 GAP_COST = 0.1
 
@@ -38,6 +40,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = ngrams(words, SEED)
             windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINNOW, len(runs)))
             at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
+            # Where a text goes on repeating itself, one seed is enough.
+            at = at[np.append(True, runs[at][1:] != runs[at][:-1])]
             picked.append(np.stack([runs[at].view(np.int64), at]))
         sizes = [p.shape[-1] if p.ndim == 2 else 0 for p in picked]
         both = np.concatenate([p for p in picked if p.ndim == 2] or [np.empty((2, 0), np.int64)], axis=1)
@@ -64,14 +68,18 @@ def _chain(found: pa.Table) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of one side of a chain, as 32-bit hashes."""
+    """The words of each span of a text, as 32-bit hashes."""
     for batch in batches:
-        chain, text, first, last = batch.columns
-        parts = [
-            words[max(0, a) : b].astype(np.uint32).tobytes()
-            for words, a, b in zip(word_hashes(text), first.to_pylist(), last.to_pylist())
-        ]
-        yield pa.RecordBatch.from_arrays([chain, pa.array(parts, pa.binary())], ["chain", "words"])
+        ids, starts, ends, parts = [], [], [], []
+        for text_id, words, spans in zip(batch.column(0), word_hashes(batch.column(1)), batch.column(2)):
+            short = words.astype(np.uint32)
+            for span in spans.as_py():
+                ids.append(text_id.as_py())
+                starts.append(span["start"])
+                ends.append(span["end"])
+                parts.append(short[max(0, span["start"]) : span["end"]].tobytes())
+        columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(parts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "words"])
 
 
 def _align(words: pa.Array, others: pa.Array, at: pa.Array, there: pa.Array) -> pa.Array:
@@ -98,11 +106,11 @@ def shared_passages(
 
     Documents count in the order of their ids. Returns a row per passage: the id, ``first_word`` and
     ``last_word`` (counted from 0; white space separates words), ``words``, and ``source_ids``, the
-    earlier documents that it was matched with. Each passage consists of stretches of at least half
-    that length, of which a share of ``similarity`` of the words is the same, in the same order.
+    earlier documents that it was matched with. Each passage consists of stretches of at least 39
+    words, of which a share of ``similarity`` of the words is the same, in the same order.
 
     The first document with a passage is never reported for it, nor is a passage that a document
-    repeats within itself. Null and short texts and rows without an id have no passages; rows that
+    repeats within itself, nor a run of one repeated word. Null and short texts and rows without an id have no passages; rows that
     repeat an id count as the same document.
     """
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -116,22 +124,31 @@ def shared_passages(
     matches = stage(seeds.join(first, "seed").where("id > source").select("id", "source", "at", "there"), "matches")
     group = F.pmod(F.xxhash64("id", "source"), F.lit(1 + matches.count() // matches_per_group))
     chained = matches.groupBy(group.alias("group")).applyInArrow(_chain, "id long, source long, at array<int>, there array<int>")
-    # A chain's seeds and margins must leave room for a stretch that counts.
-    long_enough = F.element_at("at", -1) - F.element_at("at", 1) + SEED + 2 * MARGIN >= min_words // 2
-    found = stage(chained.where(long_enough).withColumn("chain", F.monotonically_increasing_id()), "chains")
 
-    single = texts.dropDuplicates(["id"])
+    def around(positions: str) -> tuple[Column, Column]:
+        return F.element_at(positions, 1) - MARGIN, F.element_at(positions, -1) + SEED + MARGIN
 
-    def side(owner: str, positions: str, name: str) -> DataFrame:
-        start, end = F.element_at(positions, 1) - MARGIN, F.element_at(positions, -1) + SEED + MARGIN
-        spans = found.select(F.col(owner).alias("id"), "chain", start.alias("start"), end.alias("end"))
-        cut = single.join(spans, "id").select("chain", "text", "start", "end").mapInArrow(_cut, "chain long, words binary")
-        return cut.withColumnRenamed("words", name)
-
-    both = found.join(side("id", "at", "words"), "chain").join(side("source", "there", "others"), "chain")
+    start, stop = around("at")
+    source_start, source_stop = around("there")
+    found = stage(
+        chained.where(F.size("at") > 1).select(
+            "*", start.alias("start"), stop.alias("end"), source_start.alias("source_start"), source_stop.alias("source_end")
+        ),
+        "chains",
+    )
+    # Many chains lead to the same words of a much copied text: each text is cut up once.
+    theirs = found.select(F.col("source").alias("id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"))
+    spans = found.select("id", "start", "end").union(theirs).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    cut = stage(
+        texts.join(spans, "id").dropDuplicates(["id"]).select("id", "text", "spans")
+        .mapInArrow(_cut, "id long, start int, end int, words binary"),
+        "words",
+    )
+    others = cut.toDF("source", "source_start", "source_end", "others")
+    both = found.join(cut, ["id", "start", "end"]).join(others, ["source", "source_start", "source_end"])
     aligned = F.arrow_udf(_align, "struct<first: int, last: int, alike: double>")
     stretches = both.select("id", "source", aligned("words", "others", "at", "there").alias("found")).select("id", "source", "found.*").where(
-        (F.col("alike") >= similarity) & (F.col("last") - F.col("first") >= min_words // 2)
+        (F.col("alike") >= similarity) & (F.col("last") - F.col("first") >= F.least(F.lit(min_words), F.lit(STRETCH)))
     )
     # Stretches that overlap or touch make one passage.
     earlier = Window.partitionBy("id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _all_powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
+    powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers; those that ordinary chunks of text need are computed once."""
+    most = 2 * _CHUNK
+    return _all_powers(int(base), most)[:n] if n <= most else _all_powers.__wrapped__(int(base), n)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The hashes of the byte strings ``data[start:stop]``.
 
