@@ -13,7 +13,7 @@ def _id_ranges(ids: DataFrame, doc_id: str, ranges: int) -> DataFrame:
     """Add ``part``: the number of the id range that a row lies in, by quantiles of the ids."""
     shares = [i / ranges for i in range(1, ranges)]
     cuts = ids.agg(F.percentile_approx(F.col(doc_id).cast("double"), shares, 20 * ranges)).first()[0] or []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     found = Bucketizer(splits=splits, inputCol="_at", outputCol="part", handleInvalid="keep")
     return found.transform(ids.withColumn("_at", F.col(doc_id).cast("double"))).drop("_at")
 
