@@ -428,7 +428,7 @@ def run_job_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     requests = tables.job_requests(spark, data_dir)
     parsed_e, parsed_l, e_status, l_status = _pair_inputs(spark, data_dir, root)
     cmd = F.get(F.col("args"), 0)
-    usable = (F.size("args") == 3) & cmd.isin("compute", "verify")
+    usable = F.coalesce((F.size("args") == 3) & cmd.isin("compute", "verify"), F.lit(False))
     req = requests.select(
         "request_id",
         "submitted_at",

@@ -35,11 +35,9 @@ def claimed_labels(spark: SparkSession, data_dir: str, run_id: str | None = None
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # (path, line_no) identifies a line; repeated rows are copies, kept once.
-    return (
-        spark.read.parquet(table_path(data_dir, name))
-        .select("path", F.col("line_no").cast("long").alias("line_no"), "line")
-        .dropDuplicates(["path", "line_no"])
+    # (path, line_no) identifies a line, so no row has a copy.
+    return spark.read.parquet(table_path(data_dir, name)).select(
+        "path", F.col("line_no").cast("long").alias("line_no"), "line"
     )
 
 

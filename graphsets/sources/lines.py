@@ -88,13 +88,15 @@ def _fail(kind: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"invalid {kind} line in "), F.col("path"), F.lit(": "), F.col("line")))
 
 
+def _sure(valid: Column, error: Column) -> Column:
+    """A filter that every valid row passes and any other fails the job, whichever columns are read."""
+    return F.when(valid, F.lit(True)).otherwise(error.cast("boolean"))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """Read an edge-list file or folder strictly as ``(src, dst)``; any invalid line fails the job."""
     p = parse_pair(F.col("line"), "bigint")
-    return _text(spark, path).select(
-        F.when(p["valid"], p["first"]).otherwise(_fail("edge")).cast("long").alias("src"),
-        p["second"].alias("dst"),
-    )
+    return _text(spark, path).where(_sure(p["valid"], _fail("edge"))).select(p["first"].alias("src"), p["second"].alias("dst"))
 
 
 def read_labels(spark: SparkSession, path: str, allow_null_state: bool = False) -> DataFrame:
@@ -111,10 +113,7 @@ def read_labels(spark: SparkSession, path: str, allow_null_state: bool = False)
         null_state = F.col("line").rlike(r"\A[+-]?[0-9]+,\z")
         id_value = F.coalesce(p["first"], F.when(null_state, strict_integer(F.get(head, 0), "bigint")))
     ok = p["valid"] | (null_state & id_value.isNotNull())
-    return _text(spark, path).select(
-        F.when(ok, id_value).otherwise(_fail("label")).cast("long").alias("id"),
-        p["second"].alias("state"),
-    )
+    return _text(spark, path).where(_sure(ok, _fail("label"))).select(id_value.alias("id"), p["second"].alias("state"))
 
 
 def read_labels_by(spark: SparkSession, root: str, folder_col: str) -> DataFrame:
@@ -125,11 +124,7 @@ def read_labels_by(spark: SparkSession, root: str, folder_col: str) -> DataFrame
     text = spark.read.schema(f"value STRING, `{folder_col}` STRING").text(root)
     p = parse_pair(F.col("value"), "int")
     bad = F.raise_error(F.concat(F.lit("invalid label line: "), F.col("value")))
-    return text.select(
-        folder_col,
-        F.when(p["valid"], p["first"]).otherwise(bad).cast("long").alias("id"),
-        p["second"].alias("state"),
-    )
+    return text.where(_sure(p["valid"], bad)).select(folder_col, p["first"].alias("id"), p["second"].alias("state"))
 
 
 def write_labels(labels: DataFrame, path: str, single_file: bool = True) -> None:

@@ -55,3 +55,9 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path segments with '/', for local paths and URIs alike."""
     return _join(base, *parts)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is stored at ``path``; storage errors are raised."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

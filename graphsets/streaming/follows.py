@@ -24,7 +24,7 @@ from graphsets.operators import graph as G
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import LABEL_RUN
 from graphsets.sources import lines as L
-from graphsets.sources.workspace import join_path, work_dir
+from graphsets.sources.workspace import exists, join_path, work_dir
 
 FOLLOW_SCHEMA = "src BIGINT, dst BIGINT, followed_at TIMESTAMP, ingested_at TIMESTAMP"
 LINES_SCHEMA = "path STRING, line_no BIGINT, line STRING"
@@ -37,12 +37,11 @@ def _job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    # The folder holds other tables too; the glob filter keeps this table's files only.
+    # A pattern finds the table whether it is one file or a folder of part files.
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
+        .parquet(join_path(data_dir, f"{name}.parque[t]"))
     )
 
 
@@ -61,10 +60,9 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{schema}, batch BIGINT").parquet(target)
-    except Exception:
+    if not exists(spark, target):
         return spark.createDataFrame([], f"{schema}, batch BIGINT")
+    return spark.read.schema(f"{schema}, batch BIGINT").parquet(target)
 
 
 def stream_degrees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,9 +158,9 @@ def mis_incremental_update(
 
     root = _job_dir(spark, "mis_incremental_update", data_dir, out_dir)
     follows = tables.follow_edges(spark, data_dir, with_times=True)
-    try:
+    if exists(spark, join_path(root, "cutoff", "_SUCCESS")):
         cutoff = spark.read.parquet(join_path(root, "cutoff")).collect()[0]["cutoff"]
-    except Exception:
+    else:
         cutoff = follows.agg(F.percentile_approx(F.unix_micros("ingested_at"), stored_share, 10_000)).collect()[0][0]
         spark.range(1).select(F.lit(cutoff).cast("long").alias("cutoff")).write.mode("overwrite").parquet(
             join_path(root, "cutoff")
@@ -170,9 +168,7 @@ def mis_incremental_update(
     arrived_late = F.unix_micros("ingested_at") >= F.lit(cutoff)
 
     labels_root = join_path(root, "labels")
-    try:
-        spark.read.parquet(join_path(labels_root, "version=0")).limit(1).count()
-    except Exception:
+    if not exists(spark, join_path(labels_root, "version=0", "_SUCCESS")):
         base = follows.where(~arrived_late).select("src", "dst")
         base.write.mode("overwrite").parquet(join_path(root, "base_edges"))
         stored = maximal_independent_set(

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from graphsets.sources import lines as L
 
 
@@ -62,3 +64,10 @@ def test_compute_then_verify_files_round_trip(spark, tmp_path):
     # The loop on vertex 7 counts against it only if 7 is a member.
     assert default["n_self_loop"] == (1 if dict(back)[7] == 1 else 0)
     assert result.summary().collect()[0]["total_vertices"] == 100
+
+
+@pytest.mark.parametrize("read", [lambda e: e.select("dst").collect(), lambda e: e.count()])
+def test_a_bad_line_fails_the_read_whichever_columns_are_used(spark, tmp_path, read):
+    (tmp_path / "bad.csv").write_text("1,2\nx,3\n")
+    with pytest.raises(Exception, match="invalid edge line"):
+        read(L.read_edges(spark, str(tmp_path / "bad.csv")))

@@ -39,3 +39,15 @@ def test_repair_resolves_conflicts_and_uncovers_neighbours(spark):
     verdict = V.verify_mis(states, old.unionByName(new), require_complete=True).collect()[0]
     assert verdict["reason"] == "ok"
     assert repaired.count() == 8
+
+
+def test_streams_read_every_file_of_a_table(spark, tmp_path):
+    """A table may be a folder of part files, and files may arrive between two runs."""
+    rows = [(i, i + 1, None, None) for i in range(40)]
+    follows = spark.createDataFrame(rows, S.FOLLOW_SCHEMA)
+    follows.where("src < 30").repartition(3).write.parquet(str(tmp_path / "in" / "follow_edges.parquet"))
+    got = S.stream_degrees(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sum(row["degree"] for row in got.collect()) == 60
+    follows.where("src >= 30").write.mode("append").parquet(str(tmp_path / "in" / "follow_edges.parquet"))
+    got = S.stream_degrees(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sum(row["degree"] for row in got.collect()) == 80
