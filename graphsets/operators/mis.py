@@ -45,8 +45,8 @@ from pyspark.sql import types as T
 
 from graphsets.functions.priority import beats, priority
 from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED, endpoints
-from graphsets.operators.skew import endpoint_join, hot_vertices
-from graphsets.sources.workspace import exists, fresh_dir, join_path
+from graphsets.operators.skew import MIN_HOT_DEGREE, endpoint_join, hot_vertices
+from graphsets.sources.workspace import fresh_dir, join_path
 
 DEFAULT_SEED = 42
 DEFAULT_MAX_ROUNDS = 100
@@ -254,7 +254,7 @@ class _RoundStore:
     def write(self, df: DataFrame, *parts: str) -> DataFrame:
         target = self.path(*parts)
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        return self.spark.read.parquet(target)
 
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
@@ -279,9 +279,10 @@ class _RoundStore:
         return status.where(F.col("state") == UNDECIDED).select(*keys, "id")
 
     def meta(self) -> dict | None:
-        if not exists(self.spark, self.path("meta", "_SUCCESS")):
+        try:
+            rows = self.read("meta").collect()
+        except Exception:
             return None
-        rows = self.read("meta").collect()
         return json.loads(rows[0]["meta"]) if rows else None
 
     def write_meta(self, meta: dict) -> None:
@@ -290,9 +291,10 @@ class _RoundStore:
 
     def progress(self) -> list[tuple[int, int, int, int]]:
         """Committed rounds as (round, undecided, elapsed_ms, edges_round), in order."""
-        if not exists(self.spark, self.path("progress")):
+        try:
+            rows = self.read("progress").select("round", "undecided", "elapsed_ms", "edges_round").collect()
+        except Exception:
             return []
-        rows = self.read("progress").select("round", "undecided", "elapsed_ms", "edges_round").collect()
         return sorted(
             (int(r["round"]), int(r["undecided"]), int(r["elapsed_ms"]), int(r["edges_round"])) for r in rows
         )
@@ -378,8 +380,11 @@ def maximal_independent_set(
         active_v = store.active_vertices(last_round, key_list)
         base_e = store.edges(edges_round)
         base_rows = base_e.count()
-        hot = store.read("hot") if exists(spark, store.path("hot", "_SUCCESS")) else None
-        hot_count = hot.limit(1).count() if hot is not None else 0
+        try:
+            hot = store.read("hot")
+            hot_count = hot.limit(1).count()
+        except Exception:
+            hot, hot_count = None, 0
         active_e = base_e if edges_round == last_round else _between(base_e, active_v, hot if hot_count else None, key_list)
     else:
         t0 = time.perf_counter()
@@ -400,10 +405,14 @@ def maximal_independent_set(
         active_e = staged.where(F.col("src") != F.col("dst"))
         edge_rows = counts["rows"] - counts["loops"]
         base_e, base_rows, edges_round = active_e, edge_rows, 0
-        hot, hot_count = hot_vertices(active_e, key_list, edge_rows=edge_rows, materialize=False), 0
-        if hot is not None:
-            hot, hcounts = store.write_observed(hot, {"rows": F.count(F.lit(1))}, "hot")
+        if edge_rows >= MIN_HOT_DEGREE:
+            hot, hcounts = store.write_observed(
+                hot_vertices(active_e, key_list, edge_rows=edge_rows, materialize=False), {"rows": F.count(F.lit(1))}, "hot"
+            )
             hot_count = hcounts["rows"]
+        else:
+            # No vertex can reach the hot degree with fewer edges than that.
+            hot, hot_count = None, 0
         last_round = 0
         store.commit(0, undecided, int((time.perf_counter() - t0) * 1000), edges_round)
 
