@@ -45,13 +45,11 @@ from pyspark.sql import types as T
 
 from graphsets.functions.priority import beats, priority
 from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED, endpoints
-from graphsets.operators.skew import MIN_HOT_DEGREE, endpoint_join, hot_vertices
-from graphsets.sources.workspace import fresh_dir, join_path
+from graphsets.operators.skew import endpoint_join, hot_vertices
+from graphsets.sources.workspace import delete, fresh_dir, join_path, read_text, write_text
 
 DEFAULT_SEED = 42
 DEFAULT_MAX_ROUNDS = 100
-# Edge tables at least this large are rewritten after a round; smaller ones are filtered lazily.
-REWRITE_EDGE_ROWS = 1_000_000
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -138,6 +136,12 @@ class MisResult:
     vertex_count: int
     elapsed_ms: int
     round_ms: list[int] = field(default_factory=list)
+    base_dir: str = ""
+
+    def finish(self) -> None:
+        """Record that the labels are stored elsewhere: the next run on this state folder starts afresh."""
+        base = _RoundStore(self.spark, self.base_dir)
+        base.write_meta(base.meta() | {"finished": True})
 
     @property
     def labels(self) -> DataFrame:
@@ -247,6 +251,7 @@ class _RoundStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.edge_tables: list[str] = []  # written by this run
 
     def path(self, *parts: str) -> str:
         return join_path(self.root, *parts)
@@ -254,10 +259,7 @@ class _RoundStore:
     def write(self, df: DataFrame, *parts: str) -> DataFrame:
         target = self.path(*parts)
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def read(self, *parts: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(*parts))
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def write_observed(self, df: DataFrame, metrics: dict[str, Column], *parts: str) -> tuple[DataFrame, dict]:
         """Write ``df`` and gather ``metrics`` over it in the same job."""
@@ -267,45 +269,49 @@ class _RoundStore:
         values = obs.get
         return written, {name: int(values[name] or 0) for name in metrics}
 
+    def write_edges(self, edges: DataFrame, round_no: int) -> DataFrame:
+        """Store the distinct pairs left after ``round_no`` (round 0: all pairs of the input)."""
+        self.edge_tables.append(self.path("edges", f"round={round_no}"))
+        return self.write(edges, "edges", f"round={round_no}")
+
     def edges(self, round_no: int) -> DataFrame:
-        """The edge table written after ``round_no`` (round 0: the distinct input pairs)."""
-        if round_no == 0:
-            return self.read("input_pairs").where(F.col("src") != F.col("dst"))
-        return self.read("edges", f"round={round_no}")
+        """The loop-free pairs stored by :meth:`write_edges`."""
+        return self.spark.read.parquet(self.path("edges", f"round={round_no}")).where(F.col("src") != F.col("dst"))
+
+    def drop_edges(self) -> None:
+        """Delete the edge tables that this run wrote."""
+        for table in self.edge_tables:
+            delete(self.spark, table)
+        self.edge_tables = []
 
     def active_vertices(self, round_no: int, keys: list[str]) -> DataFrame:
         """Vertices still undecided after ``round_no``."""
-        status = self.read("status", f"round={round_no}")
+        status = self.spark.read.parquet(self.path("status", f"round={round_no}"))
         return status.where(F.col("state") == UNDECIDED).select(*keys, "id")
 
     def meta(self) -> dict | None:
-        try:
-            rows = self.read("meta").collect()
-        except Exception:
-            return None
-        return json.loads(rows[0]["meta"]) if rows else None
+        text = read_text(self.spark, self.path("meta.json"))
+        return json.loads(text) if text else None
 
     def write_meta(self, meta: dict) -> None:
-        row = self.spark.range(1).select(F.lit(json.dumps(meta, sort_keys=True)).alias("meta"))
-        row.write.mode("overwrite").parquet(self.path("meta"))
-
-    def progress(self) -> list[tuple[int, int, int, int]]:
-        """Committed rounds as (round, undecided, elapsed_ms, edges_round), in order."""
-        try:
-            rows = self.read("progress").select("round", "undecided", "elapsed_ms", "edges_round").collect()
-        except Exception:
-            return []
-        return sorted(
-            (int(r["round"]), int(r["undecided"]), int(r["elapsed_ms"]), int(r["edges_round"])) for r in rows
-        )
+        write_text(self.spark, self.path("meta.json"), json.dumps(meta, sort_keys=True))
 
-    def commit(self, round_no: int, undecided: int, elapsed_ms: int, edges_round: int) -> None:
-        row = self.spark.range(1).select(
-            F.lit(int(undecided)).cast("long").alias("undecided"),
-            F.lit(int(elapsed_ms)).cast("long").alias("elapsed_ms"),
-            F.lit(int(edges_round)).cast("long").alias("edges_round"),
-        )
-        row.write.mode("overwrite").parquet(self.path("progress", f"round={round_no}"))
+    def progress(self) -> list[tuple[int, int]]:
+        """Undecided vertices and elapsed milliseconds of each completed round, from round 0."""
+        done = []
+        while text := read_text(self.spark, self.path("progress", f"{len(done)}.json")):
+            done.append(tuple(json.loads(text)))
+        return done
+
+    def commit(self, round_no: int, undecided: int, elapsed_ms: int) -> None:
+        write_text(self.spark, self.path("progress", f"{round_no}.json"), json.dumps([undecided, elapsed_ms]))
+
+
+def _fingerprint(rows: DataFrame) -> list[int]:
+    """Row count and hash totals of ``rows``; the order of the rows does not matter."""
+    digest = F.xxhash64(*rows.columns)
+    totals = rows.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(65_521))))
+    return [int(total or 0) for total in totals.first()]
 
 
 def _between(edges: DataFrame, vertices: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -314,15 +320,6 @@ def _between(edges: DataFrame, vertices: DataFrame, hot: DataFrame | None, keys:
     return endpoint_join(kept, "dst", vertices, "left_semi", hot, keys)
 
 
-def _contiguous_prefix(progress: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    done = []
-    for expected, entry in enumerate(progress):
-        if entry[0] != expected:
-            break
-        done.append(entry)
-    return done
-
-
 def maximal_independent_set(
     edges: DataFrame,
     vertices: DataFrame | None = None,
@@ -335,6 +332,7 @@ def maximal_independent_set(
     resume: bool = True,
     stop_after: int | None = None,
     input_id: str = "",
+    distinct_pairs: bool = False,
 ) -> MisResult:
     """Compute a maximal independent set of every graph in ``edges``.
 
@@ -347,78 +345,60 @@ def maximal_independent_set(
     seed. ``hasher`` is ``md5`` (checkable anywhere) or ``xxhash64``
     (faster). The state folder defaults to a fresh folder under the
     session's work directory; when ``resume`` is true and the folder holds
-    committed rounds of the same computation, the run continues after the
-    last one. ``stop_after`` ends the run early after that round (to stage
-    a restart); the result is then partial. Raises
+    completed rounds of the same computation on the same rows, the run
+    continues after the last one, until :meth:`MisResult.finish` is called.
+    ``stop_after`` ends the run early after that round (to stage a restart);
+    the result is then partial. ``distinct_pairs`` promises that ``edges``
+    holds each pair once, the smaller id first. Raises
     :class:`RoundLimitExceeded` if vertices remain after ``max_rounds``.
     """
     spark = edges.sparkSession
     keys = tuple(keys)
     key_list = list(keys)
-    # The state folder holds a pointer (meta) to its current generation of
-    # round tables; a fresh start opens a new generation, so tables left by
-    # an earlier, different computation are never mixed in.
+    # The state folder names its current generation of round tables; a fresh
+    # start opens a new one, so tables left by another computation are never
+    # mixed in.
     base = _RoundStore(spark, state_dir or fresh_dir(spark, "mis"))
     meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id}
-    previous = base.meta() if state_dir is not None and resume else None
     done = []
-    if previous is not None and all(previous.get(k) == v for k, v in meta.items()):
-        store = _RoundStore(spark, base.path("runs", previous["generation"]))
-        done = _contiguous_prefix(store.progress())
-        if done and done[-1][1] == 0:
-            done = []  # the earlier run finished; this is a new run, not a restart
+    if state_dir is not None:
+        meta["edges"] = _fingerprint(edges.select(*key_list, "src", "dst"))
+        meta["vertices"] = _fingerprint(vertices.select(*key_list, "id")) if vertices is not None else None
+        previous = base.meta() if resume else None
+        if previous and not previous["finished"] and all(previous.get(k) == v for k, v in meta.items()):
+            store = _RoundStore(spark, base.path("runs", previous["generation"]))
+            done = store.progress()
     if not done:
-        meta["generation"] = uuid.uuid4().hex
-        base.write_meta(meta)
-        store = _RoundStore(spark, base.path("runs", meta["generation"]))
+        generation = uuid.uuid4().hex
+        base.write_meta(meta | {"generation": generation, "finished": False})
+        store = _RoundStore(spark, base.path("runs", generation))
     started = time.perf_counter()
-    round_ms: list[int] = []
 
     if done:
-        last_round, undecided, _, edges_round = done[-1]
-        round_ms = [entry[2] for entry in done[1:]]
-        active_v = store.active_vertices(last_round, key_list)
-        base_e = store.edges(edges_round)
-        base_rows = base_e.count()
-        try:
-            hot = store.read("hot")
-            hot_count = hot.limit(1).count()
-        except Exception:
-            hot, hot_count = None, 0
-        active_e = base_e if edges_round == last_round else _between(base_e, active_v, hot if hot_count else None, key_list)
+        round_no = len(done) - 1
+        vertex_count, undecided = done[0][0], done[-1][0]
+        active_v = store.active_vertices(round_no, key_list)
+        active_e = store.edges(round_no) if undecided else None
     else:
-        t0 = time.perf_counter()
         # One pass over the input: its distinct unordered pairs, self-loops kept
         # so that vertices whose only edges are loops remain vertices.
-        lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
-        pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
-        staged, counts = store.write_observed(
-            pairs, {"rows": F.count(F.lit(1)), "loops": F.count_if(F.col("src") == F.col("dst"))}, "input_pairs"
-        )
+        pairs = edges.select(*key_list, "src", "dst")
+        if not distinct_pairs:
+            lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+            pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
+        staged = store.write_edges(pairs, 0)
         ids = endpoints(staged, key_list)
         if vertices is not None:
             ids = ids.unionByName(vertices.select(*key_list, "id")).distinct()
         first = ids.select(*key_list, "id", F.lit(UNDECIDED).cast("int").alias("state"))
-        _, vcounts = store.write_observed(first, {"undecided": F.count(F.lit(1))}, "status", "round=0")
-        undecided = vcounts["undecided"]
-        active_v = store.active_vertices(0, key_list)
+        written, counts = store.write_observed(first, {"undecided": F.count(F.lit(1))}, "status", "round=0")
+        round_no, vertex_count, undecided = 0, counts["undecided"], counts["undecided"]
+        active_v = written.select(*key_list, "id")
         active_e = staged.where(F.col("src") != F.col("dst"))
-        edge_rows = counts["rows"] - counts["loops"]
-        base_e, base_rows, edges_round = active_e, edge_rows, 0
-        if edge_rows >= MIN_HOT_DEGREE:
-            hot, hcounts = store.write_observed(
-                hot_vertices(active_e, key_list, edge_rows=edge_rows, materialize=False), {"rows": F.count(F.lit(1))}, "hot"
-            )
-            hot_count = hcounts["rows"]
-        else:
-            # No vertex can reach the hot degree with fewer edges than that.
-            hot, hot_count = None, 0
-        last_round = 0
-        store.commit(0, undecided, int((time.perf_counter() - t0) * 1000), edges_round)
-
-    hot_or_none = hot if hot_count else None
-    cached_e = None
-    round_no = last_round
+        store.commit(0, undecided, int((time.perf_counter() - started) * 1000))
+    round_ms = [elapsed for _, elapsed in done[1:]]
+    hot = hot_vertices(active_e, key_list) if undecided else None
+
     while undecided > 0:
         if stop_after is not None and round_no >= stop_after:
             break
@@ -433,7 +413,7 @@ def maximal_independent_set(
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the
         # winner, no separate winner table.
-        won = endpoint_join(played, "winner", lost, "left_anti", hot_or_none, key_list)
+        won = endpoint_join(played, "winner", lost, "left_anti", hot, key_list)
         excluded = won.select(*key_list, F.col("loser").alias("id")).distinct()
         # Every undecided vertex, tagged by whether it lost and whether it was
         # excluded; one grouping instead of a join per tag.
@@ -457,38 +437,23 @@ def maximal_independent_set(
         )
         lost.unpersist()
         undecided = counts["undecided"]
-        next_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
-        # The edges between the still undecided vertices are always the last
-        # written edge table filtered by the current undecided set, so the
-        # plan never grows. They are written again only while that table is
-        # large; a small one is cheaper to filter than to rewrite.
-        kept = _between(base_e, next_v, hot_or_none, key_list)
-        if cached_e is not None:
-            cached_e.unpersist()
-            cached_e = None
-        if undecided > 0 and base_rows >= REWRITE_EDGE_ROWS:
-            next_e, ecounts = store.write_observed(kept, {"rows": F.count(F.lit(1))}, "edges", f"round={round_no}")
-            base_e, base_rows, edges_round = next_e, ecounts["rows"], round_no
-        else:
-            # Used twice next round; cached, with a lineage of fixed length
-            # (written edges filtered by the written vertex states).
-            next_e = cached_e = kept.persist()
+        if undecided > 0:
+            active_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
+            active_e = store.write_edges(_between(active_e, active_v, hot, key_list), round_no)
         elapsed = int((time.perf_counter() - t0) * 1000)
-        store.commit(round_no, undecided, elapsed, edges_round)
+        store.commit(round_no, undecided, elapsed)
         round_ms.append(elapsed)
-        active_v, active_e = next_v, next_e
 
-    if cached_e is not None:
-        cached_e.unpersist()
-    final_check_ms = 0
-    round_ms.append(final_check_ms)
-    total_ms = int((time.perf_counter() - started) * 1000) + sum(entry[2] for entry in done)
+    if undecided == 0:
+        store.drop_edges()
+    round_ms.append(0)  # the pass that finds nothing left
     return MisResult(
         spark=spark,
         state_dir=store.root,
         keys=keys,
         rounds=round_no,
-        vertex_count=(done[0][1] if done else store.progress()[0][1]),
-        elapsed_ms=total_ms,
+        vertex_count=vertex_count,
+        elapsed_ms=int((time.perf_counter() - started) * 1000) + sum(elapsed for _, elapsed in done),
         round_ms=round_ms,
+        base_dir=base.root,
     )

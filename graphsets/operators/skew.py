@@ -39,23 +39,19 @@ def hot_vertices(
     edge_rows: int | None = None,
     max_hot: int = MAX_HOT,
     min_degree: int = MIN_HOT_DEGREE,
-    materialize: bool = True,
 ) -> DataFrame | None:
     """Vertices ``(keys..., id)`` with degree at or above the hot threshold, or None.
 
     Degrees are computed with a partial (map-side) aggregation, so even a
     hub holding a third of all rows is pre-counted before the shuffle.
-    Returns None when no vertex can be hot (fewer edge ends than the
-    threshold) or, when ``materialize``, when none is. A materialized hot
-    set is written once under the work folder, so every join that uses it
-    reads the small table instead of re-aggregating the edges.
+    Returns None when there is none. The hot set is written once under the
+    work folder, so every join that uses it reads the small table instead of
+    re-aggregating the edges.
     """
     keys = list(keys)
     if edge_rows is None:
         edge_rows = edges.count()
     threshold = hot_threshold(edge_rows, max_hot, min_degree)
-    if 2 * edge_rows < threshold:
-        return None
     ends = edges.select(*keys, F.explode(F.array("src", "dst")).alias("id"))
     hot = (
         ends.groupBy(*keys, "id")
@@ -63,15 +59,13 @@ def hot_vertices(
         .where(F.col("degree") >= threshold)
         .select(*keys, "id")
     )
-    if not materialize:
-        return hot
     spark = edges.sparkSession
     path = fresh_dir(spark, "hot")
     found = Observation()
     hot.observe(found, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     if not found.get["rows"]:
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(hot.schema).parquet(path)
 
 
 def endpoint_join(

@@ -210,6 +210,7 @@ def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     labels = result.labels
     L.write_labels_by(labels.select(F.col("path").alias("graph"), "id", "state"), join_path(root, "labels"), "graph")
+    result.finish()
     return labels
 
 

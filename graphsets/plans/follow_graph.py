@@ -390,7 +390,7 @@ def mis_seed_sweep(spark: SparkSession, data_dir: str, seeds=SWEEP_SEEDS) -> Dat
     pairs = G.undirected_edges(edges)
     per_seed = pairs.select(F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"), "src", "dst")
     extra = G.endpoints(edges).select(F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"), "id")
-    result = M.maximal_independent_set(per_seed, extra, keys=["seed"], seed="seed")
+    result = M.maximal_independent_set(per_seed, extra, keys=["seed"], seed="seed", distinct_pairs=True)
     per = result.labels.groupBy("seed").agg(
         F.count_if(F.col("state") == G.MEMBER).alias("members"), F.max("decided_round").alias("rounds")
     )
@@ -421,4 +421,6 @@ def compute_follow_graph(spark: SparkSession, data_dir: str, out_dir: str | None
         input_id=data_dir,
     )
     _replace_table(result.trace(), join_path(root, "trace"))
-    return _replace_table(result.labels, join_path(root, "labels"))
+    labels = _replace_table(result.labels, join_path(root, "labels"))
+    result.finish()
+    return labels

@@ -38,6 +38,7 @@ def compute_file(
         edges, seed=seed, hasher=hasher, max_rounds=max_rounds, state_dir=state_dir, input_id=graph_path
     )
     L.write_labels(result.labels, output_path, single_file=single_file)
+    result.finish()
     return result
 
 

@@ -22,23 +22,25 @@ def _join(base: str, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint directory, or None when none is set."""
+    """The checkpoint folder that the user named, or None.
+
+    Spark adds a new random folder to it in each session; a job can only
+    find its earlier state in the folder above that one.
+    """
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        return named
     found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or None
+    return found.rstrip("/").rsplit("/", 1)[0] if found else None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the configured work directory, joined with ``parts``.
 
-    Uses ``graphsets.work.dir`` when set, else the checkpoint directory,
-    else the session's warehouse folder.
+    Uses ``graphsets.work.dir`` when set, else the checkpoint folder. Both
+    outlive the session, so a restarted job finds its earlier state.
     """
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
-    if not base:
-        # Last resort: the warehouse folder, where the session writes managed tables.
-        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             "no shared work folder: set the session's checkpoint directory "
@@ -57,7 +59,37 @@ def join_path(base: str, *parts: str) -> str:
     return _join(base, *parts)
 
 
+def _located(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is stored at ``path``; storage errors are raised."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+    files, found = _located(spark, path)
+    return files.exists(found)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote in the same run."""
+    files, found = _located(spark, path)
+    files.delete(found, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text such as a progress record, replacing the one at ``path``."""
+    files, found = _located(spark, path)
+    stream = files.create(found, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text stored at ``path``; empty if there is none or its writer was stopped halfway."""
+    files, found = _located(spark, path)
+    if not files.exists(found):
+        return ""
+    stream = files.open(found)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from brute import is_maximal_independent, seeded_rounds
 from graphsets.operators import graph as G
 from graphsets.operators import mis as M
 from graphsets.operators import verify as V
+from graphsets.sources.workspace import work_dir
 
 
 def _edges(spark, pairs):
@@ -144,21 +146,52 @@ def test_round_limit_raises(spark):
         M.maximal_independent_set(_edges(spark, [(i, i + 1) for i in range(1, 100)]), max_rounds=1)
 
 
-import pytest
+def _tangle(seed, nodes=300, rows=900):
+    rng = random.Random(seed)
+    return [(rng.randint(0, nodes), rng.randint(0, nodes)) for _ in range(rows)]
 
 
-@pytest.mark.parametrize("rewrite_rows", [0, 10**9])
-def test_resume_after_stop_equals_uninterrupted(spark, tmp_path, monkeypatch, rewrite_rows):
-    # Both ways of carrying the remaining edges: rewritten every round, or filtered lazily.
-    monkeypatch.setattr(M, "REWRITE_EDGE_ROWS", rewrite_rows)
-    rng = random.Random(11)
-    pairs = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(900)]
+def test_resume_after_stop_equals_uninterrupted(spark, tmp_path):
+    pairs = _tangle(11)
     e = _edges(spark, pairs)
     state = str(tmp_path / "state")
     partial = M.maximal_independent_set(e, state_dir=state, stop_after=1)
     assert partial.rounds == 1
     resumed = M.maximal_independent_set(e, state_dir=state)
-    assert _labels(resumed) == seeded_rounds(pairs)
-    assert [tuple(r)[:2] for r in resumed.trace().collect()] == [
-        tuple(r)[:2] for r in M.maximal_independent_set(e).trace().collect()
-    ]
+    assert resumed.state_dir == partial.state_dir
+    want = seeded_rounds(pairs)
+    assert _labels(resumed) == want
+    left = [r["undecided"] for r in resumed.trace().orderBy("iteration").collect()]
+    rounds = max(r for _, r in want.values())
+    assert left == [sum(1 for _, r in want.values() if r > i) for i in range(1, rounds + 1)] + [0]
+
+
+def test_restart_on_a_grown_input_starts_afresh(spark, tmp_path):
+    pairs = _tangle(12)
+    state = str(tmp_path / "state")
+    M.maximal_independent_set(_edges(spark, pairs), state_dir=state, stop_after=1)
+    pairs.append((5_000, 5_001))
+    assert _labels(M.maximal_independent_set(_edges(spark, pairs), state_dir=state)) == seeded_rounds(pairs)
+
+
+def test_stop_before_the_labels_are_stored_keeps_all_rounds(spark, tmp_path):
+    e = _edges(spark, _tangle(13))
+    state = str(tmp_path / "state")
+    first = M.maximal_independent_set(e, state_dir=state)
+    again = M.maximal_independent_set(e, state_dir=state)
+    assert again.state_dir == first.state_dir
+    assert _labels(again) == _labels(first)
+    again.finish()
+    assert M.maximal_independent_set(e, state_dir=state).state_dir != first.state_dir
+
+
+def test_a_finished_run_leaves_no_edge_table(spark, tmp_path):
+    state = tmp_path / "state"
+    M.maximal_independent_set(_edges(spark, _tangle(14)), state_dir=str(state))
+    assert list(state.glob("runs/*/status/round=*"))
+    assert not list(state.glob("runs/*/edges/round=*"))
+
+
+def test_jobs_find_their_folder_in_a_later_session(spark):
+    session_folder = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[1]
+    assert session_folder not in work_dir(spark, "job")

@@ -2,6 +2,7 @@
 
 import random
 
+from brute import seeded_rounds
 from graphsets.operators import mis as M
 from graphsets.operators.skew import endpoint_join, hot_threshold, hot_vertices
 
@@ -32,17 +33,12 @@ def test_split_join_equals_plain_join(spark):
         assert plain == split, how
 
 
-def test_mis_with_hot_vertices_matches(spark, monkeypatch):
-    edges = _hub_graph(spark)
-    plain = {tuple(r) for r in M.maximal_independent_set(edges).labels.collect()}
-    import graphsets.operators.mis as mis_module
-
-    monkeypatch.setattr(mis_module, "MIN_HOT_DEGREE", 50)
-    monkeypatch.setattr(
-        mis_module, "hot_vertices", lambda e, k, edge_rows, materialize: hot_vertices(e, k, edge_rows, min_degree=50, materialize=False)
-    )
-    split = {tuple(r) for r in M.maximal_independent_set(edges).labels.collect()}
-    assert plain == split
+def test_mis_with_hot_vertices_matches(spark):
+    star = [(0, i) for i in range(1, 10_101)] + [(i, i + 1) for i in range(1, 200)]
+    edges = spark.createDataFrame(star, "src BIGINT, dst BIGINT")
+    assert [r["id"] for r in hot_vertices(edges).collect()] == [0]
+    labels = M.maximal_independent_set(edges).labels.collect()
+    assert {r["id"]: (r["state"], r["decided_round"]) for r in labels} == seeded_rounds(star)
 
 
 def test_plans_have_no_python_udf_or_cartesian_product(spark, capsys):
