@@ -37,7 +37,7 @@ def priority(id_col: Column, seed, round_no, hasher: str = "md5") -> Column:
         text = F.concat_ws(":", seed_c.cast("string"), round_c.cast("string"), id_col.cast("string"))
         return F.md5(text)
     if hasher == "xxhash64":
-        return F.xxhash64(seed_c.cast("long"), round_c.cast("long"), id_col.cast("long"))
+        return F.xxhash64(seed_c, round_c, id_col.cast("long"))
     raise ValueError(f"unknown hasher {hasher!r}; expected one of {HASHERS}")
 
 

@@ -13,6 +13,8 @@ when no id has two different states).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import SEED
 from graphsets.sources import lines as L
-from graphsets.sources.workspace import fresh_dir, join_path, work_dir
+from graphsets.sources.workspace import exists, fresh_dir, join_path, work_dir, write_text
 
 PAIR = ["graph_path", "labels_path"]
+#: Stored beside the label folders once all of them are written.
+COMPUTED = "computed.txt"
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -189,6 +193,11 @@ def _file_sets(spark: SparkSession, data_dir: str, state_dir: str | None = None)
     return M.maximal_independent_set(good, keys=["path"], seed=SEED, state_dir=state_dir, input_id=data_dir)
 
 
+def _computed_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where :func:`compute_job` keeps the labels of the files in ``data_dir``."""
+    return work_dir(spark, "compute_job", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the seeded set of every accepted edge file and write each as one CSV file.
 
@@ -199,7 +208,7 @@ def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     resumes after its last completed round. Returns
     ``(path, id, state, decided_round)``.
     """
-    root = _out(spark, "compute_job", out_dir)
+    root = out_dir or _computed_dir(spark, data_dir)
     parsed = _stage(_parsed_edges(spark, data_dir), fresh_dir(spark, "staging"), "edge_lines")
     L.file_quality(parsed).where(~F.col("accepted")).select("path", "first_bad_line", "bad_lines").write.mode(
         "overwrite"
@@ -211,6 +220,7 @@ def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     labels = result.labels
     L.write_labels_by(labels.select(F.col("path").alias("graph"), "id", "state"), join_path(root, "labels"), "graph")
     result.finish()
+    write_text(spark, join_path(root, COMPUTED), data_dir)
     return labels
 
 
@@ -231,12 +241,30 @@ def compute_verify_edge_files(spark: SparkSession, data_dir: str, out_dir: str |
     result = M.maximal_independent_set(good, keys=["path"], seed=SEED)
     labels_root = join_path(root, "labels")
     L.write_labels_by(result.labels.select(F.col("path").alias("graph"), "id", "state"), labels_root, "graph")
-    back = L.read_labels_by(spark, labels_root, "graph").withColumnRenamed("graph", "path")
+    return _check_stored(spark, good, labels_root).drop("members", "is_mis")
+
+
+def verify_computed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Strictly verify the label folders that :func:`compute_job` stored, one row per accepted file.
+
+    Labels come from storage only; the job runs first if it never finished
+    for these files. A file whose folder is missing has no labelled vertex.
+    A stored line that is not a valid label line fails the query.
+    """
+    root = out_dir or _computed_dir(spark, data_dir)
+    if not exists(spark, join_path(root, COMPUTED)):
+        compute_job(spark, data_dir, root)
+    good = accepted_edges(_parsed_edges(spark, data_dir)).select("path", "src", "dst")
+    return _check_stored(spark, good, join_path(root, "labels"))
+
+
+def _check_stored(spark: SparkSession, good: DataFrame, labels_root: str) -> DataFrame:
+    """Read the label folders under ``labels_root`` and verify each against its file's edges in ``good``."""
     paths = good.select("path").distinct()
+    back = L.read_labels_by(spark, labels_root, "graph").withColumnRenamed("graph", "path")
     back = back.join(paths, "path", "left_semi")
-    states = G.resolve_labels(back, ["path"])
     verdicts = V.verify_mis(
-        states,
+        G.resolve_labels(back, ["path"]),
         good,
         ["path"],
         subjects=paths,
@@ -245,12 +273,16 @@ def compute_verify_edge_files(spark: SparkSession, data_dir: str, out_dir: str |
         hot=hot_vertices(good, ["path"]),
     )
     vertices = G.endpoints(good, ["path"]).groupBy("path").agg(F.count(F.lit(1)).alias("vertices"))
-    labelled = back.groupBy("path").agg(F.count(F.lit(1)).alias("labelled"))
-    out = verdicts.join(vertices, "path", "left").join(labelled, "path", "left").fillna(0, ["vertices", "labelled"])
-    return out.select(
+    labelled = back.groupBy("path").agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("state") == G.MEMBER).alias("members")
+    )
+    out = verdicts.join(vertices, "path", "left").join(labelled, "path", "left")
+    return out.fillna(0, ["vertices", "labelled", "members"]).select(
         "path",
-        F.col("vertices").cast("long"),
-        F.col("labelled").cast("long"),
+        "vertices",
+        "labelled",
+        "members",
+        "is_mis",
         "reason",
         "n_adjacent",
         "n_uncovered",

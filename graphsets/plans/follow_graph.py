@@ -360,6 +360,22 @@ def mis_any_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mis(spark, data_dir, hasher="xxhash64").labels
 
 
+def mis_hub_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fast-hashed set decides hub accounts: ``(round, decided, hubs_decided, hubs_left)``.
+
+    A hub has more row ends than a thousandth of all follow rows. There are
+    fewer than 2,000 of them, so they are broadcast.
+    """
+    edges = tables.follow_edges(spark, data_dir)
+    hubs = G.degrees(edges).where(F.col("degree") * 1000 > edges.count()).select("id", F.lit(1).alias("hub"))
+    labels = _mis(spark, data_dir, hasher="xxhash64").labels
+    per_round = labels.join(F.broadcast(hubs), "id", "left").groupBy(F.col("decided_round").alias("round")).agg(
+        F.count(F.lit(1)).alias("decided"), F.count("hub").alias("hubs_decided")
+    )
+    later = Window.orderBy("round").rowsBetween(1, Window.unboundedFollowing)  # at most one row per round
+    return per_round.withColumn("hubs_left", F.coalesce(F.sum("hubs_decided").over(later), F.lit(0)))
+
+
 def neighbor_counts(edges: DataFrame) -> DataFrame:
     """Distinct other accounts next to each vertex ``(id, neighbors)``, 0 included."""
     pairs = G.undirected_edges(edges)

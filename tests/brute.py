@@ -6,7 +6,11 @@ import hashlib
 from collections import defaultdict
 
 
-def seeded_rounds(edges, seed=42, vertices=()):
+def md5_priority(seed, round_no, vertex):
+    return hashlib.md5(f"{seed}:{round_no}:{vertex}".encode()).hexdigest()
+
+
+def seeded_rounds(edges, seed=42, vertices=(), priority=md5_priority):
     """Labels {id: (state, decided_round)} of the seeded set, computed directly."""
     adj = defaultdict(set)
     ids = set(vertices)
@@ -20,7 +24,7 @@ def seeded_rounds(edges, seed=42, vertices=()):
     r = 0
     while undecided:
         r += 1
-        pr = {v: hashlib.md5(f"{seed}:{r}:{v}".encode()).hexdigest() for v in undecided}
+        pr = {v: priority(seed, r, v) for v in undecided}
         winners = {v for v in undecided if all((pr[v], v) > (pr[u], u) for u in adj[v] if u in undecided)}
         excluded = {u for v in winners for u in adj[v] if u in undecided} - winners
         for v in winners:
