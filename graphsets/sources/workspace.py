@@ -37,10 +37,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the configured work directory, joined with ``parts``.
 
-    Uses ``graphsets.work.dir`` when set, else the checkpoint folder. Both
+    Uses ``graphsets.work.dir`` when set, else the checkpoint folder, else
+    the warehouse folder, where the session writes managed tables. All
     outlive the session, so a restarted job finds its earlier state.
     """
-    base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
+    base = (
+        spark.conf.get(WORK_DIR_CONF, None)
+        or checkpoint_dir(spark)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not base:
         raise RuntimeError(
             "no shared work folder: set the session's checkpoint directory "
