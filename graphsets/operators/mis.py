@@ -307,7 +307,7 @@ class _RoundStore:
         write_text(self.spark, self.path("progress", f"{round_no}.json"), json.dumps([undecided, elapsed_ms]))
 
 
-def _fingerprint(rows: DataFrame) -> list[int]:
+def fingerprint(rows: DataFrame) -> list[int]:
     """Row count and hash totals of ``rows``; the order of the rows does not matter."""
     digest = F.xxhash64(*rows.columns)
     totals = rows.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(65_521))))
@@ -362,8 +362,8 @@ def maximal_independent_set(
     meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id}
     done = []
     if state_dir is not None:
-        meta["edges"] = _fingerprint(edges.select(*key_list, "src", "dst"))
-        meta["vertices"] = _fingerprint(vertices.select(*key_list, "id")) if vertices is not None else None
+        meta["edges"] = fingerprint(edges.select(*key_list, "src", "dst"))
+        meta["vertices"] = fingerprint(vertices.select(*key_list, "id")) if vertices is not None else None
         previous = base.meta() if resume else None
         if previous and not previous["finished"] and all(previous.get(k) == v for k, v in meta.items()):
             store = _RoundStore(spark, base.path("runs", previous["generation"]))

@@ -25,10 +25,10 @@ from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import SEED
 from graphsets.sources import lines as L
-from graphsets.sources.workspace import exists, fresh_dir, join_path, work_dir, write_text
+from graphsets.sources.workspace import fresh_dir, join_path, read_text, work_dir, write_text
 
 PAIR = ["graph_path", "labels_path"]
-#: Stored beside the label folders once all of them are written.
+#: Holds the fingerprint of the lines, stored beside the label folders once all of them are written.
 COMPUTED = "computed.txt"
 
 
@@ -220,7 +220,7 @@ def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     labels = result.labels
     L.write_labels_by(labels.select(F.col("path").alias("graph"), "id", "state"), join_path(root, "labels"), "graph")
     result.finish()
-    write_text(spark, join_path(root, COMPUTED), data_dir)
+    write_text(spark, join_path(root, COMPUTED), str(M.fingerprint(tables.edge_lines(spark, data_dir))))
     return labels
 
 
@@ -248,11 +248,11 @@ def verify_computed_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Strictly verify the label folders that :func:`compute_job` stored, one row per accepted file.
 
     Labels come from storage only; the job runs first if it never finished
-    for these files. A file whose folder is missing has no labelled vertex.
+    for the present lines. A file whose folder is missing has no labelled vertex.
     A stored line that is not a valid label line fails the query.
     """
     root = out_dir or _computed_dir(spark, data_dir)
-    if not exists(spark, join_path(root, COMPUTED)):
+    if read_text(spark, join_path(root, COMPUTED)) != str(M.fingerprint(tables.edge_lines(spark, data_dir))):
         compute_job(spark, data_dir, root)
     good = accepted_edges(_parsed_edges(spark, data_dir)).select("path", "src", "dst")
     return _check_stored(spark, good, join_path(root, "labels"))
