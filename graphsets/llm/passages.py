@@ -1,9 +1,13 @@
 """Finding passages that documents share, word for word or nearly so.
 
 Runs of eight words are hashed, and winnowing picks some of them as seeds: at least one in every
-23 words, the same ones wherever a passage stands. Each later occurrence of a seed is matched with
-its first one, so a passage that a thousand documents share makes a thousand matches, not a
-million pairs. Matches between two documents are chained and the chains aligned.
+23 words, the same ones wherever a passage stands. Each later occurrence of a seed, and of two
+neighbouring seeds, is matched with its first one, so a passage that a thousand documents share
+makes a thousand matches, not a million pairs. Matches between two documents are chained and the
+chains aligned.
+
+The parts of a passage may first stand in different documents. Neighbouring seeds link such parts:
+their first common occurrence is in a document that goes on from one part to the next.
 """
 
 from __future__ import annotations
@@ -23,37 +27,48 @@ from graphsets.llm.shingles import ngrams, word_hashes
 SEED, WINNOW = 8, 16
 #: Beyond the first and last seed of a passage there may be nearly so many more of its words.
 MARGIN = WINNOW + 4
-#: A stretch of so many words has two seeds at least; shorter ones are not looked at.
-STRETCH = SEED + 2 * WINNOW - 1
+#: Odd multiplier that joins the hashes of two seeds.
+PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Words passed between two seeds cost so much of a seed's worth.
 GAP_COST = 0.1
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The seeds of each text: their hashes and word positions."""
+    """The seeds of each text and all pairs of neighbouring ones: their hashes and word positions.
+
+    ``gap`` is the distance between the seeds of a pair, and 0 for a single seed.
+    """
     for batch in batches:
         picked = []
         for words in word_hashes(batch.column(1)):
             if len(words) < SEED:
-                picked.append(np.empty(0, np.int64))
+                picked.append(np.empty((3, 0), np.int64))
                 continue
             runs = ngrams(words, SEED)
             windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINNOW, len(runs)))
             at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
             # Where a text goes on repeating itself, one seed is enough.
             at = at[np.append(True, runs[at][1:] != runs[at][:-1])]
-            picked.append(np.stack([runs[at].view(np.int64), at]))
-        sizes = [p.shape[-1] if p.ndim == 2 else 0 for p in picked]
-        both = np.concatenate([p for p in picked if p.ndim == 2] or [np.empty((2, 0), np.int64)], axis=1)
+            gaps = np.diff(at)
+            pairs = (runs[at[:-1]] * PAIR + runs[at[1:]]) * PAIR + gaps.astype(np.uint64)
+            hashes = np.concatenate([runs[at], pairs]).view(np.int64)
+            picked.append(np.stack([hashes, np.append(at, at[:-1]), np.append(np.zeros_like(at), gaps)]))
+        sizes = [p.shape[1] for p in picked]
+        seeds, at, gaps = np.concatenate(picked or [np.empty((3, 0), np.int64)], axis=1)
         ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(picked)), sizes)))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(both[0]), pa.array(both[1].astype(np.int32))], ["id", "seed", "at"])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(seeds), pa.array(at.astype(np.int32)), pa.array(gaps.astype(np.int32))], ["id", "seed", "at", "gap"])
 
 
 def _chain(found: pa.Table) -> pa.Table:
     """The chains of all pairs of documents in one group."""
-    ids, sources, at, there = [found[name].to_numpy() for name in ("id", "source", "at", "there")]
-    order = np.lexsort((at, sources, ids))
+    ids, sources, at, there, gap = [found[name].to_numpy() for name in ("id", "source", "at", "there", "gap")]
+    pair = gap > 0  # matches both of its seeds
+    ids, sources = np.append(ids, ids[pair]), np.append(sources, sources[pair])
+    at, there = np.append(at, (at + gap)[pair]), np.append(there, (there + gap)[pair])
+    order = np.lexsort((there, at, sources, ids))
     ids, sources, at, there = ids[order], sources[order], at[order], there[order]
+    once = np.append(True, (np.diff(ids) != 0) | (np.diff(sources) != 0) | (np.diff(at) != 0) | (np.diff(there) != 0))
+    ids, sources, at, there = ids[once], sources[once], at[once], there[once]
     new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (sources[1:] != sources[:-1])))
     out: dict[str, list] = {"id": [], "source": [], "at": [], "there": []}
     for start, stop in zip(new, np.append(new[1:], len(ids))):
@@ -106,22 +121,23 @@ def shared_passages(
 
     Documents count in the order of their ids. Returns a row per passage: the id, ``first_word`` and
     ``last_word`` (counted from 0; white space separates words), ``words``, and ``source_ids``, the
-    earlier documents that it was matched with. Each passage consists of stretches of at least 39
-    words, of which a share of ``similarity`` of the words is the same, in the same order.
+    earlier documents that it was matched with. A passage consists of one or more stretches, each of
+    which stands in one of these documents with a share of ``similarity`` of its words the same, in
+    the same order; neighbouring stretches have at least 8 words in common.
 
     The first document with a passage is never reported for it, nor is a passage that a document
     repeats within itself, nor a run of one repeated word. Null and short texts and rows without an id have no passages; rows that
     repeat an id count as the same document.
     """
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    seeds = stage(texts.mapInArrow(_seeds, "id long, seed long, at int"), "seeds")
+    seeds = stage(texts.mapInArrow(_seeds, "id long, seed long, at int, gap int"), "seeds")
     first = (
         seeds.groupBy("seed")
         .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last_id"))
         .where("last_id > first.id")
         .select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("there"))
     )
-    matches = stage(seeds.join(first, "seed").where("id > source").select("id", "source", "at", "there"), "matches")
+    matches = stage(seeds.join(first, "seed").where("id > source").select("id", "source", "at", "there", "gap"), "matches")
     group = F.pmod(F.xxhash64("id", "source"), F.lit(1 + matches.count() // matches_per_group))
     chained = matches.groupBy(group.alias("group")).applyInArrow(_chain, "id long, source long, at array<int>, there array<int>")
 
@@ -148,11 +164,11 @@ def shared_passages(
     both = found.join(cut, ["id", "start", "end"]).join(others, ["source", "source_start", "source_end"])
     aligned = F.arrow_udf(_align, "struct<first: int, last: int, alike: double>")
     stretches = both.select("id", "source", aligned("words", "others", "at", "there").alias("found")).select("id", "source", "found.*").where(
-        (F.col("alike") >= similarity) & (F.col("last") - F.col("first") >= F.least(F.lit(min_words), F.lit(STRETCH)))
+        F.col("alike") >= similarity
     )
-    # Stretches that overlap or touch make one passage.
+    # Stretches that share a seed's words make one passage; only its whole length counts.
     earlier = Window.partitionBy("id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    begins = F.coalesce(F.col("first") > F.max("last").over(earlier), F.lit(True)).cast("int")
+    begins = F.coalesce(F.col("first") + SEED > F.max("last").over(earlier), F.lit(True)).cast("int")
     upto = Window.partitionBy("id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
     return (
         stretches.withColumn("begins", begins)

@@ -176,5 +176,14 @@ def test_shared_passages(spark, odd):
     assert passages.shared_passages(odd).count() == 0
 
 
+def test_passages_whose_parts_first_stand_in_different_documents(spark):
+    passage = _prose(98, 60)
+    texts = [passage[:30] + _prose(6, 20), _prose(7, 20) + passage[30:], _prose(8, 20) + passage, passage + _prose(9, 20)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    assert [(r["doc_id"], r["first_word"], r["words"]) for r in found] == [(3, 0, 60)]
+    assert 2 in found[0]["source_ids"]
+
+
 def test_word_features_accept_nothing():
     assert quality.votes(pa.array([None, ""], pa.string())).shape == (2, 6)
