@@ -15,6 +15,18 @@ from graphsets.llm.common import with_columns
 SALTS = 16
 
 
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """The host of a URL or list entry in lower case, and the parts of its path.
+
+    Scheme, user, port and a leading ``www.`` may each be there or not; they don't count. The
+    ``www`` of a host like ``www.com`` is its name and stays.
+    """
+    bare = F.regexp_replace(F.trim(url), r"^(?i:[a-z][a-z0-9+.-]*:)?//", "")
+    host = F.regexp_replace(F.lower(F.substring_index(bare, "/", 1)), r"^.*@|:[0-9]*$|\.$", "")
+    path = F.filter(F.split(F.regexp_replace(bare, r"^[^/]*", ""), "/"), lambda part: part != "")
+    return F.regexp_replace(host, r"^www\.(?=[^.]+\.)", ""), path
+
+
 def url_keys(url: Column) -> Column:
     """All list entries that would cover a URL, as an array.
 
@@ -22,10 +34,8 @@ def url_keys(url: Column) -> Column:
     ``com``), and each of these followed by a leading part of the path (``example.com/a/b``).
     Scheme, user, port, a leading ``www.``, query and fragment don't count; the host's case neither.
     """
-    bare = F.regexp_replace(F.trim(url), r"^(?i:[a-z][a-z0-9+.-]*:)?//|[?#].*$", "")
-    host = F.regexp_replace(F.lower(F.substring_index(bare, "/", 1)), r"^.*@|:[0-9]*$|\.$", "")
-    labels = F.split(F.regexp_replace(host, r"^www\.", ""), r"\.")
-    path = F.filter(F.split(F.regexp_replace(bare, r"^[^/]*", ""), "/"), lambda part: part != "")
+    host, path = _host_and_path(F.regexp_replace(url, r"[?#].*$", ""))
+    labels = F.split(host, r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.concat(F.array(F.lit("")), F.transform(path, lambda _, i: F.concat(F.lit("/"), F.array_join(F.slice(path, F.lit(1), i + 1), "/"))))
     keys = F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda part: F.concat(domain, part))))
@@ -36,15 +46,14 @@ def active_intervals(events: DataFrame) -> DataFrame:
     """When each entry was on its list: ``list, entry, active_from, active_to`` (null: still is).
 
     ``events`` has ``list``, ``entry``, ``changed_at`` and ``listed`` (true when the entry is added,
-    false when it is removed). Events without an entry or time are ignored. Of events at the same
-    time a removal counts last. Repeated additions give adjoining intervals.
+    false when it is removed). Entries are written like URLs, with or without scheme and ``www.``;
+    spellings that differ only in these are one entry. Events without an entry or time are ignored.
+    Of events at the same time a removal counts last. Repeated additions give adjoining intervals.
     """
     history = Window.partitionBy("list", "entry").orderBy("changed_at", F.desc("listed"))
-    entry = F.regexp_replace(F.regexp_replace(F.trim("entry"), r"^(?i:[a-z][a-z0-9+.-]*:)?//(?i:www\.)?|/+$", ""), r"^\.", "")
-    named = events.select(
-        "list", "changed_at", "listed",
-        F.concat(F.lower(F.substring_index(entry, "/", 1)), F.regexp_replace(entry, r"^[^/]*", "")).alias("entry"),
-    )
+    host, path = _host_and_path(F.col("entry"))
+    entry = F.array_join(F.concat(F.array(F.regexp_replace(host, r"^\.", "")), path), "/")
+    named = events.select("list", "changed_at", "listed", entry.alias("entry"))
     return (
         named.where("entry != '' and changed_at is not null and listed is not null")
         .select("list", "entry", "listed", F.col("changed_at").alias("active_from"), F.lead("changed_at").over(history).alias("active_to"))

@@ -164,6 +164,17 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert judge_captures(captures, events).columns == ["url", "fetched_at", "lists", "blocked"]
 
 
+def test_list_entries_match_with_and_without_scheme_and_www(spark):
+    events = spark.sql(
+        "select list, entry, timestamp'2024-01-01' changed_at, true listed from values ('a', 'www.bad.org'), ('b', 'WWW.ok.org/en/'),"
+        " ('c', 'https://www.far.org'), ('d', '.near.org'), ('e', 'www.com') t(list, entry)"
+    )
+    urls = ["http://www.bad.org/q", "https://bad.org", "http://www.ok.org/en/x", "http://ok.org/de", "http://far.org", "http://a.near.org", "http://x.com"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "id int, url string").withColumn("fetched_at", F.expr("timestamp'2024-02-01'"))
+    found = judge_captures(captures, events).orderBy("id").collect()
+    assert [r["lists"] for r in found] == [["a"], ["a"], ["b"], [], ["c"], ["d"], []]
+
+
 def test_shared_passages(spark, odd):
     passage = _prose(99, 70)
     fuzzy = list(passage)
