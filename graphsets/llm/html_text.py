@@ -2,8 +2,9 @@
 
 For each node of the page, characters per tag are adjusted for how much of the text is links. A
 node's density sum is the sum over its children. The subtree with the greatest density sum holds
-the main text; the lowest density on the path from the body to it is the threshold that a node
-needs to count as text (Sun, Song and Liao, "DOM based content extraction via text density",
+most of the main text; the lowest density on the path from the body to it is the threshold that a
+node needs to count as text. In every branch that reaches it, the subtree with the greatest density
+sum belongs to the main text (Sun, Song and Liao, "DOM based content extraction via text density",
 2011).
 """
 
@@ -36,6 +37,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr"
     " main menu nav ol p pre section table ul".split()
@@ -47,13 +49,14 @@ _SCOPES = frozenset("body article aside div section main table td th ul ol dl bl
 class Node:
     """An element with its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total", "peak")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.peak = self  # the node with the greatest total in this subtree
 
 
 class _Tree(HTMLParser):
@@ -98,11 +101,33 @@ class _Tree(HTMLParser):
             self.node = node.parent
 
 
+def _wrap_text(node: Node) -> None:
+    """Put text that stands beside blocks into blocks of its own, so that it is measured like them."""
+    if all(isinstance(child, str) or child.tag in INLINE or child.tag in VOID for child in node.children):
+        return
+    children: list[Node | str] = []
+    run: Node | None = None
+    for child in node.children:
+        if isinstance(child, Node) and child.tag not in INLINE and child.tag not in VOID:
+            run = None
+        elif run or isinstance(child, Node) or child.strip():
+            if not run:
+                run = Node("p", node)
+                children.append(run)
+            run.children.append(child)
+            if isinstance(child, Node):
+                child.parent = run
+            continue
+        children.append(child)
+    node.children = children
+
+
 def _nodes(root: Node) -> list[Node]:
     """All nodes that may hold text, parents first."""
     found, left = [], [root]
     while left:
         node = left.pop()
+        _wrap_text(node)
         found.append(node)
         left.extend(child for child in node.children if isinstance(child, Node) and not child.dropped)
     return found
@@ -130,6 +155,39 @@ def _measure(nodes: list[Node]) -> None:
             node.density = node.chars / tags * math.log(max(ratio, 1.0)) / math.log(max(base, math.e))
         if node.parent:
             node.parent.total += node.density
+    for node in reversed(nodes):
+        if node.total >= node.peak.total:
+            node.peak = node
+        if node.parent and node.peak.total > node.parent.peak.total:
+            node.parent.peak = node.peak
+
+
+def _dense_parts(body: Node, threshold: float) -> list[Node]:
+    """The subtrees that hold the main text, in page order, with the headings right before them."""
+    chosen, around, left = set(), set(), [body]
+    while left:
+        node = left.pop()
+        if node in chosen or node.density < threshold or not node.chars:
+            continue
+        chosen.add(node.peak)
+        above = node.peak.parent
+        while above and above not in around:
+            around.add(above)
+            above = above.parent
+        if node.peak is not node:
+            left.extend(child for child in node.children if isinstance(child, Node) and not child.dropped)
+    parts, left = [], [body]
+    while left:
+        node = left.pop()
+        if node in chosen:
+            parts.append(node)
+        elif node in around:
+            below = [child for child in node.children if isinstance(child, Node) and not child.dropped]
+            for child, following in zip(below[-2::-1], below[:0:-1]):
+                if child.tag in HEADINGS and (following in chosen or following in around):
+                    chosen.add(child)
+            left.extend(reversed(below))
+    return parts
 
 
 def _blocks(top: Node, threshold: float) -> list[str]:
@@ -161,16 +219,14 @@ def main_text(html: str) -> str:
     tree.close()
     nodes = _nodes(tree.root)
     _measure(nodes)
-    best = max(nodes, key=lambda node: node.total)
-    if not best.total:
-        best = tree.root
-    path = [best]
+    path = [tree.root.peak]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    # Where the page marks its article, the whole of it counts, not only the densest part.
-    top = next((node for node in reversed(path) if node.tag in ("article", "main")), best)
-    return " ".join(_blocks(top, threshold))
+    # Where the page marks its article, that is the main text.
+    top = next((node for node in reversed(path) if node.tag in ("article", "main")), None)
+    parts = [top] if top else _dense_parts(tree.root, threshold)
+    return " ".join(text for part in parts for text in _blocks(part, threshold))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -134,6 +134,16 @@ def test_page_text():
     assert html_text.main_text("") == "" and len(html_text.main_text("<div>" * 20_000 + "x")) == 1
 
 
+def test_page_text_in_several_containers():
+    line = "A sentence of the article, which is long enough to be prose and goes on for a while, as articles do. "
+    first, second = [f"{i} {line * 3}".strip() for i in range(6)], [f"{i} {line * 2}".strip() for i in range(6, 9)]
+    part = lambda texts: "<div>" + "".join(f"<p>{text}</p>" for text in texts) + "</div>"
+    links = "<ul>" + "<li><a href=x>Link</a></li>" * 8 + "</ul>"
+    page = f"<body>{links}<div><h1>Title</h1>{part(first)}<div class='ad'>Buy!</div>{part(second)}</div>{links}</body>"
+    assert html_text.main_text(page) == " ".join(["Title", *first, *second])
+    assert html_text.main_text(f"<body>{links}{line * 3}<b>Bold</b> end.{part(first)}</body>") == " ".join([f"{line * 3}Bold end.", *first])
+
+
 def test_vantage_tree_is_exact_with_factor_one():
     rng = np.random.default_rng(2)
     vectors, queries = rng.normal(size=(3000, 8)) * rng.random((3000, 1)), rng.normal(size=(50, 8))
