@@ -22,14 +22,22 @@ from graphsets.llm.common import read_table
 
 #: Elements that never hold the main text.
 DROPPED = frozenset(
-    "script style head nav header footer aside form button select option textarea noscript template iframe object svg"
+    "script style head nav header footer aside button select option textarea noscript template iframe object svg"
     " canvas audio video dialog menu".split()
 )
-#: Words in an element's class, id or role that mark page furniture or readers' comments.
+#: What may stand before and after the word in a class name: "site-footer", "comment-list", but not "has-sidebar".
+_NAME = (
+    r"(?:^|\s)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|user|reader|cookie|social)[_-]+)*"
+    r"(?:%s)(?:[_-]+(?:area|bar|block|box|body|buttons?|container|content|form|inner|items?|links?|list|menu|nav|section"
+    r"|slot|thread|wrap|wrapper|\d+))*(?=$|\s)"
+)
+#: Class names, ids and roles of readers' comments.
+COMMENTS = re.compile(_NAME % r"comments?|commentlist|disqus|replies|respond", re.IGNORECASE)
+#: Those of page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|disqus|footer|header|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|popup|promo\w*|related|replies|respond|share|sharing"
-    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?=$|[\s_-])",
+    _NAME % r"ads?|advert\w*|banner|breadcrumbs?|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notices?|pager|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary"
+    r"|contentinfo|search",
     re.IGNORECASE,
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -49,10 +57,11 @@ _SCOPES = frozenset("body article aside div section main table td th ul ol dl bl
 class Node:
     """An element with its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total", "peak")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total", "peak")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, marked: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.marked = marked  # dropped as well, unless it holds the page's article
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -74,8 +83,9 @@ class _Tree(HTMLParser):
         elif tag in _SAME_LEVEL:
             self._close(_SAME_LEVEL[tag])
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        dropped = tag in DROPPED or bool(names and tag != "article" and FURNITURE.search(names))
-        child = Node(tag, self.node, dropped)
+        named = bool(names) and tag != "article" and tag not in HEADINGS
+        dropped = tag in DROPPED or named and bool(COMMENTS.search(names))
+        child = Node(tag, self.node, dropped, tag == "form" or named and bool(FURNITURE.search(names)))
         self.node.children.append(child)
         if tag not in VOID:
             self.node = child
@@ -101,6 +111,27 @@ class _Tree(HTMLParser):
             self.node = node.parent
 
 
+def _drop_marked(root: Node) -> None:
+    """Drop marked elements, except those around the longest article or more than half of the text."""
+    found, left = [], [root]
+    while left:
+        node = left.pop()
+        found.append(node)
+        left.extend(child for child in node.children if isinstance(child, Node) and not child.dropped)
+    if not any(node.marked for node in found):
+        return
+    sizes: dict[Node, int] = {}
+    for node in reversed(found):
+        sizes[node] = sum(len(child.strip()) if isinstance(child, str) else sizes.get(child, 0) for child in node.children)
+    node = max((node for node in found if node.tag in ("article", "main")), key=sizes.__getitem__, default=None)
+    around = set()
+    while node:
+        around.add(node)
+        node = node.parent
+    for node in found:
+        node.dropped = node.marked and node not in around and 2 * sizes[node] <= sizes[root]
+
+
 def _wrap_text(node: Node) -> None:
     """Put text that stands beside blocks into blocks of its own, so that it is measured like them."""
     if all(isinstance(child, str) or child.tag in INLINE or child.tag in VOID for child in node.children):
@@ -190,8 +221,8 @@ def _dense_parts(body: Node, threshold: float) -> list[Node]:
     return parts
 
 
-def _blocks(top: Node, threshold: float) -> list[str]:
-    """The texts of the blocks below ``top``, leaving out subtrees that are mostly links."""
+def _blocks(top: Node) -> list[str]:
+    """The texts of the blocks below ``top``."""
     blocks: list[list[str]] = [[]]
     left: list[Node | str | None] = [top]
     while left:
@@ -201,8 +232,6 @@ def _blocks(top: Node, threshold: float) -> list[str]:
         elif isinstance(item, str):
             blocks[-1].append(item)
         elif not item.dropped:
-            if item is not top and item.tag not in INLINE and item.density < threshold and 2 * item.link_chars > item.chars:
-                continue
             block = item.tag not in INLINE
             if block:
                 left.append(None)
@@ -217,6 +246,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_marked(tree.root)
     nodes = _nodes(tree.root)
     _measure(nodes)
     path = [tree.root.peak]
@@ -226,14 +256,15 @@ def main_text(html: str) -> str:
     # Where the page marks its article, that is the main text.
     top = next((node for node in reversed(path) if node.tag in ("article", "main")), None)
     parts = [top] if top else _dense_parts(tree.root, threshold)
-    return " ".join(text for part in parts for text in _blocks(part, threshold))
+    return " ".join(text for part in parts for text in _blocks(part))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its code points.
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts and readers'
-    comments are left out. A null or empty page has an empty text. Columns of those names are
+    comments are left out. A form or an element named like furniture stays if it holds the page's
+    article or most of its text. A null or empty page has an empty text. Columns of those names are
     replaced; every row is read by itself.
     """
 

@@ -144,6 +144,18 @@ def test_page_text_in_several_containers():
     assert html_text.main_text(f"<body>{links}{line * 3}<b>Bold</b> end.{part(first)}</body>") == " ".join([f"{line * 3}Bold end.", *first])
 
 
+def test_page_text_keeps_all_of_the_article():
+    body = (
+        "<h2 id='related-work'>Related work</h2><p>Some prose of the article, long enough to count.</p><h2 id='search'>Search</h2>"
+        "<p>More prose.</p><ul><li><a href=x>A reference that is one link</a></li></ul>"
+    )
+    want = "Related work Some prose of the article, long enough to count. Search More prose. A reference that is one link"
+    rest = "<div class='site-footer'>End</div><div id='comments'><article>No!</article></div><form>Your name</form>"
+    for around in ("<div class='layout has-sidebar'>%s</div>", "<form>%s</form>", "<div class='widget'>%s</div>"):
+        assert html_text.main_text(around % f"<article>{body}</article>{rest}") == want
+    assert html_text.main_text(f"<form><div>{body}</div>{rest}</form>") == want
+
+
 def test_vantage_tree_is_exact_with_factor_one():
     rng = np.random.default_rng(2)
     vectors, queries = rng.normal(size=(3000, 8)) * rng.random((3000, 1)), rng.normal(size=(50, 8))
