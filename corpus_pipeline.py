@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from graphsets.llm import exact_dedup, mixing, near_dedup, packing, quality
 from graphsets.llm.common import read_table, stage
 
+#: Documents of a source that follow each other in the mix.
+BLOCK_ROWS = 4
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier holds for poor."""
@@ -38,14 +41,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out in the order of the mix: file by file, and row by row inside a file."""
-    mixed = mixing.mix_sources(docs.select(F.struct("*").alias("row"), "source", "doc_id"), mixing.SOURCE_WEIGHTS)
-    return mixed.repartitionByRange("block").sortWithinPartitions("block", "block_row").select("row.*")
+    """Lay the documents out in the order of the mix and number them by it, as ``mix_position``."""
+    rows = docs.drop("mix_position").select(F.struct("*").alias("row"), "source", "doc_id")
+    mixed = mixing.mix_sources(rows, mixing.SOURCE_WEIGHTS, block_rows=BLOCK_ROWS)
+    position = F.col("block") * BLOCK_ROWS + F.col("block_row")
+    return mixed.repartitionByRange("block").sortWithinPartitions("block", "block_row").select("row.*", position.alias("mix_position"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens: one row per piece, with its ids."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pack the documents into sequences of 4096 tokens, in the order of the mix: one row per piece, with its ids."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), position="mix_position")
 
 
 STAGES = [

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphsets.llm.common import hash_range, prefix_sums, read_table, stage
+from graphsets.llm.common import RANGES, hash_range, prefix_sums, read_table, stage
 from graphsets.llm.nnls import nnls
 from graphsets.llm.tokens import word_tokens
 
@@ -26,12 +26,17 @@ from graphsets.llm.tokens import word_tokens
 END_ID = 2
 #: Lengths are planned in steps of a window's 256th part; each seat of a plan may waste one step.
 STEPS = 256
+#: Where documents have an order, about so many rests next to each other are seated together.
+ROUND_RESTS = 2000
 
 
-def tokenize(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", position: str | None = None
+) -> DataFrame:
     """Each document's ids as little-endian unsigned 32-bit numbers, ending in ``END_ID``.
 
-    ``tokenizer`` is the path of a tokenizer file that every executor can read.
+    ``tokenizer`` is the path of a tokenizer file that every executor can read. The column
+    ``position``, if given, is carried along under that name.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,9 +46,12 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
                 part = batch.slice(first, 1000)
                 ids = encoder.encode(part.column(1))
                 tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, tokens], ["id", "ids", "tokens"])
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, tokens, *part.columns[2:]], names)
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(encode, "id long, ids binary, tokens long")
+    names = ["id", "ids", "tokens"] + ["position"] * bool(position)
+    carried = [F.col(position).cast("long").alias("position")] if position else []
+    schema = "id long, ids binary, tokens long" + ", position long" * bool(position)
+    return docs.select(F.col(doc_id).cast("long"), text, *carried).mapInArrow(encode, schema)
 
 
 def plan_seats(histogram: dict[int, int]) -> list[tuple[tuple[int, ...], int]]:
@@ -91,12 +99,24 @@ def plan_pieces(lengths: DataFrame, window: int = 4096) -> DataFrame:
     ``lengths`` has ``id`` and ``tokens`` (at least 1). Returns ``id, start, length, sequence_id,
     offset``; pieces of a document don't overlap and cover it, and those of a sequence don't
     leave gaps. Only lengths move here, and only their histogram (256 rows) reaches the driver.
+
+    If ``lengths`` has a ``position`` (whole numbers from 0, with few gaps), sequences hold documents
+    that are near each other in that order, and are numbered by it.
     """
     spark = lengths.sparkSession
-    spread = hash_range("id", "tokens")
+    ordered = "position" in lengths.columns
+    if ordered:
+        lengths = lengths.withColumn("position", F.coalesce("position", F.lit(0)))
+        last = lengths.agg(F.max("position")).first()[0] or 0
+    first_by = ["position"] if ordered else []
+
+    def in_order(*otherwise: str) -> Column:
+        """Deals rows to ranges, by position if there is one."""
+        return F.floor(F.col("position") * (RANGES / (last + 1))).cast("int") if ordered else hash_range(*otherwise)
+
     full = lengths.where(F.col("tokens") >= window).withColumn("fulls", F.expr(f"tokens div {window}"))
     totals = full.agg(F.sum("fulls")).first()[0] or 0
-    whole = prefix_sums(full, spread, ["id", "tokens"], {"first": F.col("fulls")}).select(
+    whole = prefix_sums(full, in_order("id", "tokens"), [*first_by, "id", "tokens"], {"first": F.col("fulls")}).select(
         "id", F.posexplode(F.expr("sequence(1L, fulls)")).alias("nth", "_"), "first"
     ).select(
         "id", (F.col("nth") * window).cast("long").alias("start"), F.lit(window).cast("long").alias("length"),
@@ -105,22 +125,30 @@ def plan_pieces(lengths: DataFrame, window: int = 4096) -> DataFrame:
 
     rests = lengths.select(
         "id",
+        *first_by,
         F.expr(f"(tokens div {window}) * {window}").alias("start"),
         (F.col("tokens") % window).alias("length"),
     ).where("length > 0").withColumn("steps", F.ceil(F.col("length") * STEPS / window).cast("int"))
-    ranked = stage(prefix_sums(rests, hash_range("id", "length"), ["id", "length"], {"rank": F.lit(1)}, ["steps"]), "rests")
+    ranked = stage(prefix_sums(rests, in_order("id", "length"), [*first_by, "id", "length"], {"rank": F.lit(1)}, ["steps"]), "rests")
     histogram = {row["steps"]: row["count"] for row in ranked.groupBy("steps").count().collect()}
-    plan = plan_seats(histogram)
-    seats = _seats(spark, plan)  # at most 3 * 256 rows
-    here = (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
+    # All rounds follow one plan: each takes the next rests of every length.
+    rounds = max(1, sum(histogram.values()) // ROUND_RESTS) if ordered else 1
+    each = {steps: count // rounds for steps, count in histogram.items() if count >= rounds}
+    plan = plan_seats(each)
+    per_round = sum(times for _, times in plan)
+    seats = _seats(spark, plan).join(  # at most 3 * 256 rows
+        spark.createDataFrame(list(each.items()) or [(0, 1)], "steps int, each long"), "steps"
+    )
+    nth_round, rank = F.expr("rank div each"), F.expr("rank % each")
+    here = (nth_round < rounds) & (rank >= F.col("from_rank")) & (rank < F.col("to_rank"))
     found = ranked.alias("r").join(F.broadcast(seats.withColumnRenamed("steps", "of")), (F.col("steps") == F.col("of")) & here, "left")
     seated = found.where("seat is not null").select(
-        "id", "start", "length", (F.col("rank") + F.col("shift") + totals).alias("sequence_id"), F.col("seat").cast("long").alias("place")
+        "id", "start", "length", (rank + F.col("shift") + nth_round * per_round + totals).alias("sequence_id"), F.col("seat").cast("long").alias("place")
     )
 
-    first_free = totals + sum(times for _, times in plan)
-    loose = found.where("seat is null").select("id", "start", "length")
-    laid = prefix_sums(loose, hash_range("id", "length"), ["id", "length"], {"at": F.col("length")})
+    first_free = totals + rounds * per_round
+    loose = found.where("seat is null").select("id", *first_by, "start", "length")
+    laid = prefix_sums(loose, in_order("id", "length"), [*first_by, "id", "length"], {"at": F.col("length")})
     cut = F.least("length", window - F.col("at") % window)
     both = F.filter(
         F.array(
@@ -133,13 +161,24 @@ def plan_pieces(lengths: DataFrame, window: int = 4096) -> DataFrame:
         "id", "start", "length", (F.expr(f"at div {window}") + first_free).alias("sequence_id"), (F.col("at") % window).alias("place")
     )
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return whole.unionByName(seated).unionByName(filled).select(
+    pieces = whole.unionByName(seated).unionByName(filled).select(
         "id", "start", "length", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
     )
+    if not ordered:
+        return pieces
+    pieces = stage(pieces, "pieces")
+    middles = pieces.join(lengths.select("id", "position"), "id").groupBy("sequence_id").agg(F.avg("position").alias("position"))
+    numbers = prefix_sums(middles, in_order(), ["position", "sequence_id"], {"number": F.lit(1)}).drop("position")
+    return pieces.join(numbers, "sequence_id").select("id", "start", "length", F.col("number").alias("sequence_id"), "offset")
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, window: int = 4096, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    window: int = 4096,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    position: str | None = None,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
@@ -147,12 +186,13 @@ def pack(
     ``ids`` (its tokens, little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` (its place there). A null or empty text is a document of its end token alone.
     Ids are whole numbers; rows that repeat an id, or have none, are packed as one document
-    each, and an empty table gives no pieces.
+    each, and an empty table gives no pieces. With ``position``, a column that numbers the documents,
+    reading the sequences by their ids keeps that order but for small moves.
     """
     # Once stored, the row numbers are fixed and tell repeated ids apart.
-    encoded = tokenize(docs, tokenizer, doc_id, text).withColumn("row", F.monotonically_increasing_id())
+    encoded = tokenize(docs, tokenizer, doc_id, text, position).withColumn("row", F.monotonically_increasing_id())
     tokens = stage(encoded, "tokens")
-    pieces = plan_pieces(tokens.select(F.col("row").alias("id"), "tokens"), window).withColumnRenamed("id", "row")
+    pieces = plan_pieces(tokens.select(F.col("row").alias("id"), "tokens", *["position"] * bool(position)), window).withColumnRenamed("id", "row")
     return tokens.join(pieces, "row").select(
         F.col("id").alias(doc_id),
         "start",

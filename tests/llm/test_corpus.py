@@ -124,6 +124,22 @@ def test_packing_is_an_exact_round_trip(spark, odd, tokenizer):
     assert packing.pack(odd.limit(0), tokenizer).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    # Source "a" holds two thirds of the rows, but half of the mix until "b" runs out.
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("source"))
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 1}).select(
+        F.col("doc_id").alias("id"), "source", (F.col("block") * 4 + F.col("block_row")).alias("position"),
+        (1 + F.pmod(F.xxhash64("doc_id"), F.lit(5000))).alias("tokens"),
+    ).cache()
+    pieces = packing.plan_pieces(mixed.drop("source")).join(mixed, "id").cache()
+    sequences = pieces.agg(F.max("sequence_id")).first()[0] + 1
+    assert pieces.select("sequence_id").distinct().count() == sequences
+    assert pieces.agg(F.sum("length")).first()[0] == mixed.agg(F.sum("tokens")).first()[0] > 0.97 * 4096 * (sequences - 1)
+    early = pieces.where(F.col("sequence_id") < sequences // 2).groupBy("source").agg(F.sum("length")).collect()
+    share = dict(map(tuple, early))
+    assert abs(share["a"] / sum(share.values()) - 0.5) < 0.03
+
+
 def test_page_text():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav><article><h1>Head &amp; line</h1>"
