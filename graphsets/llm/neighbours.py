@@ -10,8 +10,24 @@ from pyspark.sql import functions as F
 from graphsets.llm.common import read_table
 from graphsets.llm.vantage_tree import VantageTree
 
-#: Measured on unit vectors of 64 dimensions with little structure: recall is 0.999.
+#: The hardest pruning that is tried.
 FACTOR = 4.0
+#: So many queries of each search show what pruning costs; it must leave this share of their neighbours.
+SAMPLE, RECALL = 64, 0.95
+
+
+def _safe_factor(tree: VantageTree, queries: np.ndarray, k: int, factor: float) -> float:
+    """The hardest pruning up to ``factor`` that keeps enough neighbours of a sample; 1 is exact."""
+    sample = queries[:: 1 + len(queries) // SAMPLE]
+    k = min(k, len(tree.vectors))
+    if not k or not len(sample):
+        return factor
+    least = np.sort(sample @ tree.vectors.T, axis=1)[:, -k, None]
+    while factor > 1:
+        if (tree.search(sample, k, factor)[1] >= least - 1e-9 * np.abs(least)).mean() >= RECALL:
+            return factor
+        factor /= 2
+    return 1.0
 
 
 def _search(k: int, factor: float):
@@ -28,7 +44,8 @@ def _search(k: int, factor: float):
         by_group = np.argsort(group.ravel(), kind="stable")  # ids ascend within each group
         starts = np.searchsorted(group.ravel()[by_group], np.arange(len(distinct) + 1))
         # One more than k, as a query's own row is no candidate.
-        rows, _ = VantageTree(distinct).search(queries, k + 1, factor)
+        tree = VantageTree(distinct)
+        rows, _ = tree.search(queries, k + 1, _safe_factor(tree, queries, k + 1, factor))
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query, query_id, best in zip(queries, query_ids, rows):
             best = best[best >= 0]
@@ -60,7 +77,7 @@ def nearest(
 
     Rows are dealt to shards by a hash of their id. Each task indexes one shard and searches it
     for one block of queries; the best rows of all shards are then ranked. ``factor`` 1 searches
-    exactly, more prunes harder. Returns ``query_id, rank, vec_id, score``, nearest first, ties to
+    exactly, more prunes harder where a sample of the queries still finds its neighbours. Returns ``query_id, rank, vec_id, score``, nearest first, ties to
     the smaller id; a query's own id is no candidate.
 
     Vectors that are null, empty or zero or hold a null or non-finite component take no part, and

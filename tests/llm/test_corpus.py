@@ -179,6 +179,21 @@ def test_vantage_tree_is_exact_with_factor_one():
     assert np.allclose(scores, np.sort(queries @ vectors.T, axis=1)[:, -10:])
 
 
+@pytest.mark.parametrize("dimension", [4, 8, 16])
+def test_nearest_finds_neighbours_of_structured_vectors(dimension):
+    rng = np.random.default_rng(dimension)
+    vectors = rng.normal(size=(10_000, dimension)) @ rng.normal(size=(dimension, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.append(np.arange(10_000), np.arange(0, 10_000, 50))
+    asks = np.arange(len(ids)) >= 10_000
+    found = neighbours._search(20, neighbours.FACTOR)(pa.table({"id": ids, "vector": list(vectors[ids]), "asks": asks}))
+    got = set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+    scores = vectors[ids[asks]] @ vectors.T
+    scores[np.arange(len(scores)), ids[asks]] = -np.inf
+    want = {(q, v) for q, row in zip(ids[asks].tolist(), np.argsort(-scores, axis=1)[:, :20].tolist()) for v in row}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_nearest_breaks_ties_by_id_and_skips_unfit_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [(40, None), (41, [0.0, 0.0]), (42, [float("nan"), 1.0]), (43, [None, 1.0])]
     found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5)
