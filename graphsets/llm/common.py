@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphsets.sources.workspace import fresh_dir
+from graphsets.sources.workspace import delete, fresh_dir
 
 #: Rows are dealt to this many hash ranges before they are numbered. Only ids and sizes are
 #: numbered, so a range stays small even for billions of rows.
@@ -29,6 +29,25 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Staged tables of one run, deleted at its end; its result must be staged before, outside of it."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.paths = spark, name, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for path in self.paths:
+            delete(self.spark, path)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        self.paths.append(fresh_dir(self.spark, "llm", self.name))
+        rows.write.option("compression", "zstd").parquet(self.paths[-1])
+        return self.spark.read.schema(rows.schema).parquet(self.paths[-1])
+
+
 def with_columns(rows: DataFrame, row: str, **columns: Column) -> DataFrame:
     """Unpack the struct column ``row`` and add ``columns``; a field of the same name is replaced."""
     taken = {name.lower() for name in columns}
