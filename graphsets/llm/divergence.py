@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphsets.llm.common import Scratch, read_table, stage
-from graphsets.llm.spelling import LOWER, UPPER
+from graphsets.llm.spelling import lower_ascii
 from graphsets.llm.term_index import TermIndex
 
 #: Shares are in parts of a thousand million; so much is added to each count, so that none is zero.
@@ -25,7 +25,7 @@ CELLS = 2_000_000
 
 def terms(text: Column) -> Column:
     """The runs of letters and non-ASCII characters of a text, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(r"[^\x00-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.regexp_extract_all(lower_ascii(text), F.lit(r"[^\x00-\x60\x7B-\x7F]+"), F.lit(0))
 
 
 def _keys(rows: pa.Table) -> np.ndarray:

@@ -12,9 +12,15 @@ from graphsets.llm.common import Scratch, stage
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with only A to Z in lower case."""
+    is_ascii = F.char_length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
 def letter_runs(text: Column, min_length: int = 1) -> Column:
-    """The whole runs of Latin letters of a text that have ``min_length`` or more, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(f"[a-zÀ-ÿ]{{{min_length},}}"), F.lit(0))
+    """The whole runs of Latin letters of a text that have ``min_length`` or more."""
+    return F.regexp_extract_all(text, F.lit(f"[A-Za-zÀ-ÿ]{{{min_length},}}"), F.lit(0))
 
 
 def _levels(first: int, longest: int) -> Iterator[tuple[int, int]]:
@@ -30,11 +36,17 @@ def _levels(first: int, longest: int) -> Iterator[tuple[int, int]]:
         depth += step
 
 
+def _mark(ending: Column) -> Column:
+    """One of 64 bits, by a hash."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(ending), F.lit(64)).cast("int"))
+
+
 def near_words(words: DataFrame, min_length: int) -> DataFrame:
     """All pairs of distinct ``word`` rows that differ by one inserted, deleted or replaced code point.
 
-    States (word, position, node, edits) walk a trie of all words, joined with its edges level by
-    level. One edit may happen on the way, and a state that ends at a word with one edit is a pair.
+    States (word, what is left of it, node, edits) walk a trie of all words, joined with its edges level by
+    level. One letter may be replaced or deleted on the way, and a state that ends at another word is a
+    pair; insertions are the same pairs from the other side.
     A first half that holds the edit leaves the second half unchanged. So each word starts with its
     first half matched, and again from behind with all words reversed: only deep nodes, which few
     words share, are ever searched for edits. Returns ``word, near``, each pair in both directions.
@@ -48,31 +60,38 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
         for depth, step in _levels(min_length // 2, longest):
             node, label = F.substring("text", 1, depth), F.substring("text", depth + 1, step)
             edges = texts.where(length > depth).groupBy("back", node.alias("node"), label.alias("label")).agg(
-                F.max(length == depth + F.char_length(label)).alias("is_word")
+                F.max(length == depth + F.char_length(label)).alias("is_word"),
+                F.bit_or(_mark(F.substr("text", F.lit(depth + step + 1)))).alias("endings"),
             )
             # A word enters at the deepest level within its first half.
             starts = texts.where((F.floor(length / 2) >= depth) & (F.floor(length / 2) < depth + step)).select(
-                "back", "text", F.lit(depth).alias("position"), node.alias("node"), F.lit(0).alias("edits")
+                "back", "text", F.substr("text", F.lit(depth + 1)).alias("rest"), node.alias("node"), F.lit(0).alias("edits")
             )
             states = starts if moving is None else moving.unionByName(starts)
-            # The edge's letters against as many of the word, one fewer or one more.
-            shift = F.explode(F.when(F.col("edits") == 0, F.array(*map(F.lit, (-1, 0, 1)))).otherwise(F.array(F.lit(0))))
-            tried = states.join(edges, ["back", "node"]).select("*", shift.alias("shift"))
+            # The edge's letters against as many of the rest (for one replaced) or one more (for one deleted).
+            # What then remains must be equal, so that most states end where no such ending is below the edge.
+            shift = F.explode(F.when(F.col("edits") == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+            tries = states.select("*", shift.alias("shift")).withColumn("ending", _mark(F.substr("rest", F.col("shift") + step + 1)))
+            same_node = (tries["back"] == edges["back"]) & (tries["node"] == edges["node"])
+            tried = tries.join(edges, same_node & (F.col("endings").bitwiseAND(F.col("ending")) != 0))
             taken = F.char_length("label") + F.col("shift")
-            piece = F.substr("text", F.col("position") + 1, taken)
-            cost = F.levenshtein("label", piece, 1)  # -1 if above 1
-            moved = tried.where((F.char_length(piece) == taken) & (cost >= 0) & (F.col("edits") + cost <= 1)).select(
-                "back", "text", (F.col("position") + taken).alias("position"), F.concat("node", "label").alias("node"),
-                (F.col("edits") + cost).alias("edits"), "is_word",
+            cost = F.levenshtein("label", F.substr("rest", F.lit(1), taken), 1)  # -1 if above 1
+            useful = (F.char_length("rest") >= taken) & (cost >= 0) & (F.col("edits") + cost <= 1)
+            moving = scratch.stage(
+                tried.where(useful).select(
+                    tries["back"], "text", F.substr("rest", taken + 1).alias("rest"), F.concat(tries["node"], "label").alias("node"),
+                    (F.col("edits") + cost).alias("edits"), "is_word",
+                )
             )
-            moving = scratch.stage(moved.distinct())
-            ended.append(moving.where(F.col("is_word") & (F.col("edits") == 1) & (F.col("position") == length)))
+            ended.append(moving.where(F.col("is_word") & (F.col("edits") == 1) & (F.col("rest") == "")))
             moving = moving.drop("is_word")
         found = texts.select("back", "text", F.col("text").alias("node")).limit(0)
         for pairs in ended:
             found = found.unionByName(pairs.select("back", "text", "node"))
         turned = [F.when(F.col("back"), F.reverse(c)).otherwise(F.col(c)) for c in ("text", "node")]
-        return stage(found.select(turned[0].alias("word"), turned[1].alias("near")).distinct(), "near_words")
+        one_way = found.select(turned[0].alias("word"), turned[1].alias("near"))
+        other_way = one_way.select(F.col("near").alias("word"), F.col("word").alias("near"))
+        return stage(one_way.unionByName(other_way).distinct(), "near_words")
 
 
 def spelling_variants(occurrences: DataFrame, word: str = "word", min_length: int = 6, min_count: int = 5, ratio: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from graphsets.llm.spelling import letter_runs, near_words, spelling_variants
+from graphsets.llm.spelling import letter_runs, lower_ascii, near_words, spelling_variants
 
 
 def _one_edit(a, b):
@@ -66,4 +66,4 @@ def test_odd_rows(spark):
 
 def test_letter_runs(spark):
     texts = spark.createDataFrame([("ÉTUDE, naïve-x2y Āb中 A",), (None,), ("",)], "text string")
-    assert [r[0] for r in texts.select(letter_runs(F.col("text"))).collect()] == [["Étude", "naïve", "x", "y", "b", "a"], None, []]
+    assert [r[0] for r in texts.select(letter_runs(lower_ascii(F.col("text")))).collect()] == [["Étude", "naïve", "x", "y", "b", "a"], None, []]
