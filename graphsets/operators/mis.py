@@ -333,6 +333,7 @@ def maximal_independent_set(
     stop_after: int | None = None,
     input_id: str = "",
     distinct_pairs: bool = False,
+    ranked: bool = False,
 ) -> MisResult:
     """Compute a maximal independent set of every graph in ``edges``.
 
@@ -349,8 +350,11 @@ def maximal_independent_set(
     continues after the last one, until :meth:`MisResult.finish` is called.
     ``stop_after`` ends the run early after that round (to stage a restart);
     the result is then partial. ``distinct_pairs`` promises that ``edges``
-    holds each pair once, the smaller id first. Raises
-    :class:`RoundLimitExceeded` if vertices remain after ``max_rounds``.
+    holds each pair once, the smaller id first. With ``ranked``, every edge
+    leads from its higher-ranked end to the other, and that ranking holds in
+    all rounds: a vertex is then a member exactly when no higher-ranked
+    neighbour is one. Raises :class:`RoundLimitExceeded` if vertices remain
+    after ``max_rounds``.
     """
     spark = edges.sparkSession
     keys = tuple(keys)
@@ -359,7 +363,7 @@ def maximal_independent_set(
     # start opens a new one, so tables left by another computation are never
     # mixed in.
     base = _RoundStore(spark, state_dir or fresh_dir(spark, "mis"))
-    meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id}
+    meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id, "ranked": ranked}
     done = []
     if state_dir is not None:
         meta["edges"] = fingerprint(edges.select(*key_list, "src", "dst"))
@@ -383,7 +387,9 @@ def maximal_independent_set(
         # One pass over the input: its distinct unordered pairs, self-loops kept
         # so that vertices whose only edges are loops remain vertices.
         pairs = edges.select(*key_list, "src", "dst")
-        if not distinct_pairs:
+        if ranked:
+            pairs = pairs.distinct()
+        elif not distinct_pairs:
             lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
             pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
         staged = store.write_edges(pairs, 0)
@@ -408,7 +414,10 @@ def maximal_independent_set(
         t0 = time.perf_counter()
         # Contests are a projection (two hashes per edge); recomputing them
         # for the second step is cheaper than caching an edge-sized table.
-        played = contests(active_e, key_list, seed, round_no, hasher)
+        if ranked:
+            played = active_e.select(*key_list, F.col("src").alias("winner"), F.col("dst").alias("loser"))
+        else:
+            played = contests(active_e, key_list, seed, round_no, hasher)
         lost = played.select(*key_list, F.col("loser").alias("id")).distinct().persist()
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the

@@ -14,18 +14,16 @@ Violations are returned as rows, not just counted:
   all (``kind = 'isolated'``) or on some edge (``kind = 'uncovered'``). A
   self-loop never makes a vertex its own neighbour.
 
-Everything is keyed: with ``keys`` the labels hold many labellings (for
-example one per run), checked in one job. The edges either carry the same
-keys (one graph per key) or, with ``shared_edges``, none at all: every
-labelling is then checked against the same edge table, which is never
-copied per labelling.
+Everything is keyed: with ``keys`` the labels and the edges hold many
+graphs with one labelling each, checked in one job. Many labellings of one
+graph are checked by :mod:`graphsets.operators.shared`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.operators.graph import EXCLUDED, MEMBER, endpoints, undirected_edges
@@ -34,15 +32,10 @@ from graphsets.operators.skew import endpoint_join
 _SINGLE = "__graph"
 
 
-def _edge_keys(keys: Sequence[str], shared_edges: bool) -> list[str]:
-    return [] if shared_edges else list(keys)
-
-
 def independence_violations(
     states: DataFrame,
     edges: DataFrame,
     keys: Sequence[str] = (),
-    shared_edges: bool = False,
     ignore_self_loops: bool = False,
     hot: DataFrame | None = None,
 ) -> DataFrame:
@@ -52,16 +45,15 @@ def independence_violations(
     Repeated and reversed edges give one row, with ``src < dst``.
     """
     keys = list(keys)
-    ek = _edge_keys(keys, shared_edges)
     members = states.where(F.col("state") == MEMBER).select(*keys, "id")
-    pairs = undirected_edges(edges, ek)
-    both = endpoint_join(pairs, "src", members, "inner", hot, ek)
+    pairs = undirected_edges(edges, keys)
+    both = endpoint_join(pairs, "src", members, "inner", hot, keys)
     both = endpoint_join(both, "dst", members, "left_semi", hot, keys)
     adjacent = both.select(*keys, "src", "dst", F.lit("adjacent").alias("kind"))
     if ignore_self_loops:
         return adjacent
-    loops = edges.where(F.col("src") == F.col("dst")).select(*ek, F.col("src").alias("id")).distinct()
-    looped = members.join(loops, [*ek, "id"], "left_semi")
+    loops = edges.where(F.col("src") == F.col("dst")).select(*keys, F.col("src").alias("id")).distinct()
+    looped = members.join(loops, [*keys, "id"], "left_semi")
     self_loop = looped.select(*keys, F.col("id").alias("src"), F.col("id").alias("dst"), F.lit("self_loop").alias("kind"))
     return adjacent.unionByName(self_loop)
 
@@ -70,18 +62,16 @@ def covered_vertices(
     states: DataFrame,
     edges: DataFrame,
     keys: Sequence[str] = (),
-    shared_edges: bool = False,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct vertices with a member neighbour other than themselves: ``(keys..., id)``."""
     keys = list(keys)
-    ek = _edge_keys(keys, shared_edges)
     members = states.where(F.col("state") == MEMBER).select(*keys, "id")
-    pairs = undirected_edges(edges, ek)
-    both_ways = pairs.select(*ek, F.col("src").alias("id"), F.col("dst").alias("nbr")).unionByName(
-        pairs.select(*ek, F.col("dst").alias("id"), F.col("src").alias("nbr"))
+    pairs = undirected_edges(edges, keys)
+    both_ways = pairs.select(*keys, F.col("src").alias("id"), F.col("dst").alias("nbr")).unionByName(
+        pairs.select(*keys, F.col("dst").alias("id"), F.col("src").alias("nbr"))
     )
-    touched = endpoint_join(both_ways, "nbr", members, "inner", hot, ek)
+    touched = endpoint_join(both_ways, "nbr", members, "inner", hot, keys)
     return touched.select(*keys, "id").distinct()
 
 
@@ -89,7 +79,6 @@ def maximality_violations(
     states: DataFrame,
     edges: DataFrame,
     keys: Sequence[str] = (),
-    shared_edges: bool = False,
     ignore_self_loops: bool = False,
     hot: DataFrame | None = None,
 ) -> DataFrame:
@@ -100,12 +89,11 @@ def maximality_violations(
     self-loops counts as isolated.
     """
     keys = list(keys)
-    ek = _edge_keys(keys, shared_edges)
     used = edges.where(F.col("src") != F.col("dst")) if ignore_self_loops else edges
-    on_edge = endpoints(used, ek).withColumn("on_edge", F.lit(True))
+    on_edge = endpoints(used, keys).withColumn("on_edge", F.lit(True))
     outsiders = states.where(F.col("state") == EXCLUDED).select(*keys, "id")
-    lacking = outsiders.join(covered_vertices(states, edges, keys, shared_edges, hot), [*keys, "id"], "left_anti")
-    flagged = lacking.join(on_edge, [*ek, "id"], "left")
+    lacking = outsiders.join(covered_vertices(states, edges, keys, hot), [*keys, "id"], "left_anti")
+    flagged = lacking.join(on_edge, [*keys, "id"], "left")
     return flagged.select(
         *keys,
         "id",
@@ -113,12 +101,24 @@ def maximality_violations(
     )
 
 
+def verdict_columns(require_complete: bool = False) -> list[Column]:
+    """``is_mis`` and ``reason`` from the counts ``n_adjacent``, ``n_self_loop``, ``n_uncovered``,
+    ``n_isolated``, ``n_unlabelled`` and ``n_conflict``, and those counts."""
+    reason = (
+        F.when((F.col("n_adjacent") + F.col("n_self_loop")) > 0, F.lit("independence"))
+        .when((F.col("n_uncovered") + F.col("n_isolated")) > 0, F.lit("maximality"))
+        .when(F.lit(require_complete) & (F.col("n_unlabelled") > 0), F.lit("incomplete"))
+        .otherwise(F.lit("ok"))
+    )
+    counts = ["n_adjacent", "n_self_loop", "n_uncovered", "n_isolated", "n_unlabelled", "n_conflict"]
+    return [(reason == "ok").alias("is_mis"), reason.alias("reason"), *[F.col(c).cast("long").alias(c) for c in counts]]
+
+
 def verify_mis(
     states: DataFrame,
     edges: DataFrame,
     keys: Sequence[str] = (),
     subjects: DataFrame | None = None,
-    shared_edges: bool = False,
     require_complete: bool = False,
     ignore_self_loops: bool = False,
     hot: DataFrame | None = None,
@@ -146,20 +146,18 @@ def verify_mis(
     if single:
         keys = [_SINGLE]
         states = states.withColumn(_SINGLE, F.lit(0))
-        if not shared_edges:
-            edges = edges.withColumn(_SINGLE, F.lit(0))
+        edges = edges.withColumn(_SINGLE, F.lit(0))
         subjects = spark.range(1).select(F.lit(0).alias(_SINGLE))
     elif subjects is None:
         subjects = states.select(*keys).distinct()
-    ek = _edge_keys(keys, shared_edges)
     if "conflict" not in states.columns:
         states = states.withColumn("conflict", F.lit(False))
 
     def per_key(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
-    indep = independence_violations(states, edges, keys, shared_edges, ignore_self_loops, hot)
-    maxim = maximality_violations(states, edges, keys, shared_edges, ignore_self_loops, hot)
+    indep = independence_violations(states, edges, keys, ignore_self_loops, hot)
+    maxim = maximality_violations(states, edges, keys, ignore_self_loops, hot)
     counts_indep = indep.groupBy(*keys).agg(
         F.count_if(F.col("kind") == "adjacent").alias("n_adjacent"),
         F.count_if(F.col("kind") == "self_loop").alias("n_self_loop"),
@@ -173,13 +171,9 @@ def verify_mis(
         F.count_if(F.col("conflict")).alias("n_conflict"),
     )
     # Endpoints without a label: per graph, all endpoints minus the labelled ones.
-    ends = endpoints(edges, ek)
-    labelled_ends = per_key(states.select(*keys, "id").join(ends, [*ek, "id"], "left_semi"), "labelled_ends")
-    if shared_edges:
-        end_total = ends.count()
-        subjects_ends = subjects.withColumn("all_ends", F.lit(end_total).cast("long"))
-    else:
-        subjects_ends = subjects.join(per_key(ends, "all_ends"), keys, "left")
+    ends = endpoints(edges, keys)
+    labelled_ends = per_key(states.select(*keys, "id").join(ends, [*keys, "id"], "left_semi"), "labelled_ends")
+    subjects_ends = subjects.join(per_key(ends, "all_ends"), keys, "left")
 
     joined = (
         subjects_ends.join(counts_indep, keys, "left")
@@ -188,22 +182,6 @@ def verify_mis(
         .join(labelled_ends, keys, "left")
         .fillna(0, ["n_adjacent", "n_self_loop", "n_uncovered", "n_isolated", "odd_states", "n_conflict", "labelled_ends", "all_ends"])
     )
-    n_unlabelled = F.col("odd_states") + F.col("all_ends") - F.col("labelled_ends")
-    reason = (
-        F.when((F.col("n_adjacent") + F.col("n_self_loop")) > 0, F.lit("independence"))
-        .when((F.col("n_uncovered") + F.col("n_isolated")) > 0, F.lit("maximality"))
-        .when(F.lit(require_complete) & (n_unlabelled > 0), F.lit("incomplete"))
-        .otherwise(F.lit("ok"))
-    )
-    out = joined.select(
-        *keys,
-        (reason == "ok").alias("is_mis"),
-        reason.alias("reason"),
-        F.col("n_adjacent").cast("long").alias("n_adjacent"),
-        F.col("n_self_loop").cast("long").alias("n_self_loop"),
-        F.col("n_uncovered").cast("long").alias("n_uncovered"),
-        F.col("n_isolated").cast("long").alias("n_isolated"),
-        n_unlabelled.cast("long").alias("n_unlabelled"),
-        F.col("n_conflict").cast("long").alias("n_conflict"),
-    )
+    unlabelled = F.col("odd_states") + F.col("all_ends") - F.col("labelled_ends")
+    out = joined.withColumn("n_unlabelled", unlabelled).select(*keys, *verdict_columns(require_complete))
     return out.drop(_SINGLE) if single else out

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from graphsets.operators import graph as G
 from graphsets.operators import mis as M
+from graphsets.operators import shared as S
 from graphsets.operators import verify as V
 from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
@@ -333,26 +334,18 @@ def _pair_inputs(spark: SparkSession, data_dir: str, root: str):
 
 
 def _verify_pairs(parsed_e: DataFrame, parsed_l: DataFrame, pairs: DataFrame, strict: bool) -> DataFrame:
-    """Verify each (graph_path, labels_path) in ``pairs`` (both files accepted)."""
+    """Verify each (graph_path, labels_path) in ``pairs`` (both files accepted).
+
+    All labellings of a graph are checked in one pass over its edges.
+    """
     staging = fresh_dir(pairs.sparkSession, "staging")
-    edges = pairs.join(
-        parsed_e.where(F.col("valid")).select(F.col("path").alias("graph_path"), "src", "dst"), "graph_path"
-    )
-    edges = _stage(edges, staging, "pair_edges")
-    labels = pairs.join(
-        parsed_l.where(F.col("valid")).select(F.col("path").alias("labels_path"), "id", "state"), "labels_path"
-    )
-    states = _stage(G.resolve_labels(labels, PAIR), staging, "pair_states")
     pairs = _stage(pairs, staging, "pairs")
-    return V.verify_mis(
-        states,
-        edges,
-        PAIR,
-        subjects=pairs,
-        require_complete=strict,
-        ignore_self_loops=strict,
-        hot=hot_vertices(edges, PAIR),
-    )
+    edges = parsed_e.where(F.col("valid")).select(F.col("path").alias("graph_path"), "src", "dst")
+    edges = _stage(edges.join(pairs.select("graph_path"), "graph_path", "left_semi"), staging, "graph_edges")
+    labels = parsed_l.where(F.col("valid")).select(F.col("path").alias("labels_path"), "id", "state")
+    states = G.resolve_labels(pairs.join(labels, "labels_path"), PAIR)
+    hot = hot_vertices(edges, ["graph_path"])
+    return S.verify_labellings(states, edges, pairs, ["graph_path"], require_complete=strict, ignore_self_loops=strict, hot=hot)
 
 
 def verify_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from graphsets.operators import graph as G
 from graphsets.operators import mis as M
 from graphsets.operators.skew import endpoint_join, hot_vertices
+from graphsets.operators.waves import edges_by_degree, independent_waves, rank
 from graphsets.plans import tables
 from graphsets.sources.workspace import fresh_dir, join_path, work_dir
 
@@ -150,6 +151,37 @@ def apply_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # --- profiles --------------------------------------------------------------
 
 
+def conflict_free_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts in waves without linked accounts, for work that must not touch neighbours at once: ``(id, wave)``."""
+    return independent_waves(tables.follow_edges(spark, data_dir), seed=SEED)
+
+
+def community_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The follower graph condensed to communities around well-connected accounts.
+
+    Centres are the set in which no centre has a better-connected centre as neighbour; every other
+    account belongs to its best-connected neighbouring centre. Stores ``(id, centre)`` as a table,
+    replacing the earlier one, and returns how many follow rows join each pair of communities, or
+    run inside one: ``(src, dst, rows)`` with the centres' ids, the smaller first.
+    """
+    edges = tables.follow_edges(spark, data_dir)
+    pairs = _replace_table(G.undirected_edges(edges), join_path(fresh_dir(spark, "communities"), "pairs"))
+    hot = _hot(pairs)
+    centres = M.maximal_independent_set(edges_by_degree(pairs, seed=SEED, hot=hot), G.endpoints(edges), ranked=True).labels
+    members = centres.where(F.col("state") == G.MEMBER).select("id")
+    ranked = members.join(G.degrees(pairs), "id", "left").fillna(0, ["degree"]).select("id", rank("degree", "id", SEED, "md5").alias("centre"))
+    near = endpoint_join(G.neighbor_pairs(pairs), "nbr", ranked, "inner", hot).groupBy("id").agg(F.max("centre").alias("centre"))
+    others = near.join(members, "id", "left_anti").select("id", F.col("centre.id").alias("centre"))
+    communities = _replace_table(
+        others.unionByName(members.withColumn("centre", F.col("id"))), join_path(_out(spark, "community_graph", out_dir), "communities")
+    )
+    joined = edges
+    for end in ("src", "dst"):
+        joined = endpoint_join(joined, end, communities.withColumnRenamed("centre", f"{end}_centre"), "inner", hot)
+    a, b = F.col("src_centre"), F.col("dst_centre")
+    return joined.groupBy(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).agg(F.count("*").alias("rows"))
+
+
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows, distinct pairs, self-loops, vertices, undirected edges, follow-backs, max degree.
 

@@ -1,17 +1,20 @@
 """Jobs that check, profile and store labellings of the follower graph.
 
 ``claimed_labels`` holds several labelling runs. Each run is checked
-against the same follow rows in one job: the edges are shared, never copied
-per run, and joined to each run's members through skew-safe endpoint joins.
+against the same follow rows in one pass: the edges are shared, and joined to
+one row per account that says with its bits in which runs it is a member.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.operators import graph as G
 from graphsets.operators import mis as M
+from graphsets.operators import shared as S
 from graphsets.operators import verify as V
 from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
@@ -35,21 +38,33 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def independence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, follow edges whose two ends are both members (self-loops included)."""
-    edges, _, states, hot = _inputs(spark, data_dir)
-    return V.independence_violations(states, edges, RUN, shared_edges=True, hot=hot)
+    edges, labels, states, hot = _inputs(spark, data_dir)
+    found = []
+    for slots in S.slots(labels.select(*RUN).distinct()):
+        packed = S.PackedLabellings(states, slots, edges, [], hot)
+        loops = packed.vertices.where("loop AND members != 0")
+        kind = F.when(F.col("src") == F.col("dst"), F.lit("self_loop")).otherwise(F.lit("adjacent"))
+        pairs = packed.adjacent().unionByName(loops.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.col("members").alias("bits")))
+        found.append(S.per_labelling(pairs, slots).select("run_id", "src", "dst", kind.alias("kind")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def maximality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, non-members with no member neighbour, ``isolated`` or ``uncovered``."""
-    edges, _, states, hot = _inputs(spark, data_dir)
-    return V.maximality_violations(states, edges, RUN, shared_edges=True, hot=hot)
+    edges, labels, states, hot = _inputs(spark, data_dir)
+    found = []
+    for slots in S.slots(labels.select(*RUN).distinct()):
+        faults = S.PackedLabellings(states, slots, edges, [], hot).findings()
+        for kind in ("isolated", "uncovered"):
+            rows = faults.where(F.col(kind) != 0).select("id", F.col(kind).alias("bits"))
+            found.append(S.per_labelling(rows, slots).select("run_id", "id", F.lit(kind).alias("kind")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def verify_claimed_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One verdict per run with violation counts, stored as a table (default checks)."""
     edges, labels, states, hot = _inputs(spark, data_dir)
-    subjects = labels.select("run_id").distinct()
-    verdicts = V.verify_mis(states, edges, RUN, subjects=subjects, shared_edges=True, hot=hot)
+    verdicts = S.verify_labellings(states, edges, labels.select(*RUN).distinct(), hot=hot)
     path = join_path(_out(spark, "verify_claimed_runs", out_dir), "verdicts")
     verdicts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -58,13 +73,24 @@ def verify_claimed_runs(spark: SparkSession, data_dir: str, out_dir: str | None
 def verify_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict verdict per run: every vertex labelled 1 or -1, self-loops ignored."""
     edges, labels, states, hot = _inputs(spark, data_dir)
-    subjects = labels.select("run_id").distinct()
-    verdicts = V.verify_mis(
-        states, edges, RUN, subjects=subjects, shared_edges=True, require_complete=True, ignore_self_loops=True, hot=hot
+    verdicts = S.verify_labellings(
+        states, edges, labels.select(*RUN).distinct(), require_complete=True, ignore_self_loops=True, hot=hot
     )
     return verdicts.drop("n_self_loop", "n_conflict")
 
 
+def repair_claimed_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every run as a valid maximal independent set that keeps its undisputed members, stored as a table.
+
+    Returns ``(run_id, id, state, changed)``; the stored table replaces the earlier one.
+    """
+    edges, labels, states, hot = _inputs(spark, data_dir)
+    repaired = S.repair_labellings(states, edges, labels.select(*RUN).distinct(), seed=SEED, hot=hot)
+    path = join_path(_out(spark, "repair_claimed_runs", out_dir), "labels")
+    repaired.write.mode("overwrite").parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts a run labels more than one way (a null state counts as a value of its own)."""
     labels = tables.claimed_labels(spark, data_dir)

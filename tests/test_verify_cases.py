@@ -73,14 +73,3 @@ def test_conflicting_labels_count_as_unlabelled(spark):
     raw = spark.createDataFrame([(1, 1), (1, 1), (2, -1), (3, 1), (3, -1)], "id BIGINT, state INT")
     r = V.verify_mis(G.resolve_labels(raw), e).collect()[0]
     assert (r["n_conflict"], r["n_unlabelled"]) == (1, 3)
-
-
-def test_keyed_labellings_share_one_edge_table(spark):
-    e = spark.createDataFrame(PATH5, "src BIGINT, dst BIGINT")
-    raw = spark.createDataFrame(
-        [("a", i + 1, s) for i, s in enumerate([1, -1, 1, -1, 1])] + [("b", i + 1, s) for i, s in enumerate([1, 1, -1, 1, -1])],
-        "run STRING, id BIGINT, state INT",
-    )
-    rows = {r["run"]: r for r in V.verify_mis(G.resolve_labels(raw, ["run"]), e, ["run"], shared_edges=True).collect()}
-    assert rows["a"]["is_mis"] and not rows["b"]["is_mis"]
-    assert rows["b"]["n_adjacent"] == 1
