@@ -307,11 +307,15 @@ class _RoundStore:
         write_text(self.spark, self.path("progress", f"{round_no}.json"), json.dumps([undecided, elapsed_ms]))
 
 
+def fingerprint_columns(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell tables with these columns apart; the order of the rows does not matter."""
+    digest = F.xxhash64(*columns)
+    return [F.count(F.lit(1)).alias("n"), F.bit_xor(digest).alias("all"), F.sum(F.pmod(digest, F.lit(65_521))).alias("sum")]
+
+
 def fingerprint(rows: DataFrame) -> list[int]:
-    """Row count and hash totals of ``rows``; the order of the rows does not matter."""
-    digest = F.xxhash64(*rows.columns)
-    totals = rows.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.pmod(digest, F.lit(65_521))))
-    return [int(total or 0) for total in totals.first()]
+    """Row count and hash totals of ``rows``."""
+    return [int(total or 0) for total in rows.agg(*fingerprint_columns(rows.columns)).first()]
 
 
 def _between(edges: DataFrame, vertices: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -332,6 +336,7 @@ def maximal_independent_set(
     resume: bool = True,
     stop_after: int | None = None,
     input_id: str = "",
+    input_fingerprint: list[int] | None = None,
     distinct_pairs: bool = False,
     ranked: bool = False,
 ) -> MisResult:
@@ -348,7 +353,8 @@ def maximal_independent_set(
     session's work directory; when ``resume`` is true and the folder holds
     completed rounds of the same computation on the same rows, the run
     continues after the last one, until :meth:`MisResult.finish` is called.
-    ``stop_after`` ends the run early after that round (to stage a restart);
+    ``input_fingerprint`` tells the rows apart if the caller has taken one
+    already; else they are read for it. ``stop_after`` ends the run early after that round (to stage a restart);
     the result is then partial. ``distinct_pairs`` promises that ``edges``
     holds each pair once, the smaller id first. With ``ranked``, every edge
     leads from its higher-ranked end to the other, and that ranking holds in
@@ -366,7 +372,7 @@ def maximal_independent_set(
     meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id, "ranked": ranked}
     done = []
     if state_dir is not None:
-        meta["edges"] = fingerprint(edges.select(*key_list, "src", "dst"))
+        meta["edges"] = input_fingerprint or fingerprint(edges.select(*key_list, "src", "dst"))
         meta["vertices"] = fingerprint(vertices.select(*key_list, "id")) if vertices is not None else None
         previous = base.meta() if resume else None
         if previous and not previous["finished"] and all(previous.get(k) == v for k, v in meta.items()):

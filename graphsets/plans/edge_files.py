@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.operators import graph as G
@@ -26,6 +26,7 @@ from graphsets.operators.skew import hot_vertices
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import SEED
 from graphsets.sources import lines as L
+from graphsets.sources.deliveries import Deliveries
 from graphsets.sources.workspace import fresh_dir, join_path, read_text, work_dir, write_text
 
 PAIR = ["graph_path", "labels_path"]
@@ -129,61 +130,54 @@ def edge_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_edge_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
+    """Store one delivery of raw edge files below ``root`` and return its name.
+
+    ``lines`` holds ``(path, line_no, line)``. Files with an invalid line are rejected whole. The
+    accepted rows, the quarantine and all earlier deliveries are read through
+    :class:`graphsets.sources.deliveries.Deliveries`; see :func:`stored_edges`.
+    """
+    store = Deliveries(spark, root)
+    delivery = store.begin()
+    parsed = _stage(L.parse_edge_lines(lines), fresh_dir(spark, "staging"), "edge_lines")
+    accepted_edges(parsed).write.parquet(store.folder("edges", delivery))
+    store.commit(delivery, L.file_quality(parsed))
+    return delivery
+
+
+def stored_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The edges of all files that :func:`load_edge_lines` stored, as last delivered: ``(path, line_no, src, dst)``."""
+    schema = "path STRING, line_no BIGINT, src BIGINT, dst BIGINT, delivery STRING"
+    return Deliveries(spark, root).latest(spark.read.schema(schema).parquet(join_path(root, "edges")))
+
+
 def ingest_edge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load accepted edge files into a typed table and quarantine the rest.
 
-    Writes ``edges/`` partitioned by file (each file's partition replaced,
-    so a rerun after a stop loads every file exactly once) and
-    ``quarantine/`` (rejected paths with first invalid line and invalid line
-    count). Returns the accepted rows as stored: ``(path, line_no, src, dst)``.
+    A file replaces its earlier load, also if it is rejected now; a rerun after a stop loads every
+    file exactly once. Returns the accepted rows as stored: ``(path, line_no, src, dst)``.
     """
     root = _out(spark, "ingest_edge_files", out_dir)
-    parsed = _parsed_edges(spark, data_dir)
-    quality = L.file_quality(parsed)
-    rejected = quality.where(~F.col("accepted")).select("path", "first_bad_line", "bad_lines", "total_lines")
-    rejected.write.mode("overwrite").parquet(join_path(root, "quarantine"))
-    good = accepted_edges(parsed)
-    (
-        good.repartition("path")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("path")
-        .parquet(join_path(root, "edges"))
-    )
-    stored = spark.read.schema("line_no BIGINT, src BIGINT, dst BIGINT, path STRING").parquet(join_path(root, "edges"))
-    loaded = good.select("path").distinct()
-    return stored.join(loaded, "path", "left_semi").select("path", "line_no", "src", "dst")
+    delivery = load_edge_lines(spark, tables.edge_lines(spark, data_dir), root)
+    schema = "path STRING, line_no BIGINT, src BIGINT, dst BIGINT"
+    return spark.read.schema(schema).parquet(Deliveries(spark, root).folder("edges", delivery))
 
 
 def ingest_label_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load accepted labelling files into a typed table and quarantine the rest.
 
-    Writes ``labels/`` partitioned by file (replaced per file) and
-    ``quarantine/`` with the reason (``invalid_line`` or ``conflict``).
-    Returns the distinct ``(path, id, state)`` rows as stored.
+    Stored like edge files; the quarantine also gives the reason (``invalid_line`` or
+    ``conflict``). Returns the distinct ``(path, id, state)`` rows as stored.
     """
-    root = _out(spark, "ingest_label_files", out_dir)
-    parsed = _parsed_labels(spark, data_dir)
-    status = label_file_status(parsed)
-    quarantine = status.where(~F.col("accepted")).select(
-        "path",
-        F.when(F.col("bad_lines") > 0, F.lit("invalid_line")).otherwise(F.lit("conflict")).alias("reason"),
-        "first_bad_line",
-        "bad_lines",
-        "conflicting_ids",
-    )
-    quarantine.write.mode("overwrite").parquet(join_path(root, "quarantine"))
-    good = parsed.join(status.where(F.col("accepted")).select("path"), "path", "left_semi").select("path", "id", "state").distinct()
-    (
-        good.repartition("path")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("path")
-        .parquet(join_path(root, "labels"))
-    )
-    stored = spark.read.schema("id BIGINT, state INT, path STRING").parquet(join_path(root, "labels"))
-    loaded = good.select("path").distinct()
-    return stored.join(loaded, "path", "left_semi").select("path", "id", "state")
+    store = Deliveries(spark, _out(spark, "ingest_label_files", out_dir))
+    delivery = store.begin()
+    parsed = _stage(_parsed_labels(spark, data_dir), fresh_dir(spark, "staging"), "label_lines")
+    status = _stage(label_file_status(parsed), fresh_dir(spark, "staging"), "label_files")
+    good = parsed.join(status.where("accepted").select("path"), "path", "left_semi").select("path", "id", "state").distinct()
+    good.write.parquet(store.folder("labels", delivery))
+    reason = F.when(F.col("bad_lines") > 0, F.lit("invalid_line")).when(~F.col("accepted"), F.lit("conflict"))
+    store.commit(delivery, status.withColumn("reason", reason))
+    return spark.read.schema("path STRING, id BIGINT, state INT").parquet(store.folder("labels", delivery))
 
 
 # --- the seeded set per file ------------------------------------------------
@@ -199,32 +193,62 @@ def _computed_dir(spark: SparkSession, data_dir: str) -> str:
     return work_dir(spark, "compute_job", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
 
 
-def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute the seeded set of every accepted edge file and write each as one CSV file.
-
-    All files are computed together, keyed by path. Each graph's
-    ``id,state`` lines go to its own folder ``labels/graph=<path>`` as one
-    headerless file, replacing that folder; rejected paths are recorded in
-    ``rejected/``. The round state lives in ``state/``, so a stopped run
-    resumes after its last completed round. Returns
-    ``(path, id, state, decided_round)``.
+def compute_edge_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Compute the seeded set of every accepted file of a delivery and store each as one CSV file.
+
+    All files are computed together, keyed by path. Each graph's ``id,state`` lines go to a folder
+    of their own as one headerless file. The labels replace those of earlier deliveries of the same
+    paths, and a file that is rejected now has none left; :func:`stored_labels` reads them. The
+    round state lives in ``state/``, so a stopped run resumes after its last completed round.
+    Returns ``(path, id, state, decided_round)``.
     """
-    root = out_dir or _computed_dir(spark, data_dir)
-    parsed = _stage(_parsed_edges(spark, data_dir), fresh_dir(spark, "staging"), "edge_lines")
-    L.file_quality(parsed).where(~F.col("accepted")).select("path", "first_bad_line", "bad_lines").write.mode(
-        "overwrite"
-    ).parquet(join_path(root, "rejected"))
+    store = Deliveries(spark, root)
+    delivery = store.begin()
+    # The lines are told apart while they are staged, not by reading them again.
+    seen = Observation()
+    parsed = L.parse_edge_lines(lines.observe(seen, *M.fingerprint_columns(lines.columns)))
+    parsed = _stage(parsed, fresh_dir(spark, "staging"), "edge_lines")
+    print_ = [int(seen.get[name] or 0) for name in ("n", "all", "sum")]
     good = accepted_edges(parsed).select("path", "src", "dst")
     result = M.maximal_independent_set(
-        good, keys=["path"], seed=SEED, state_dir=join_path(root, "state"), input_id=data_dir
+        good, keys=["path"], seed=SEED, state_dir=join_path(root, "state"), input_fingerprint=print_
     )
     labels = result.labels
-    L.write_labels_by(labels.select(F.col("path").alias("graph"), "id", "state"), join_path(root, "labels"), "graph")
+    L.write_labels_by(labels.select(F.col("path").alias("graph"), "id", "state"), store.folder("labels", delivery), "graph")
+    store.commit(delivery, L.file_quality(parsed))
     result.finish()
-    write_text(spark, join_path(root, COMPUTED), str(M.fingerprint(tables.edge_lines(spark, data_dir))))
+    write_text(spark, join_path(root, COMPUTED), str(print_))
     return labels
 
 
+def stored_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The label lines that :func:`compute_edge_lines` stored, as of each file's last delivery: ``(path, id, state)``."""
+    rows = L.read_labels_by(spark, join_path(root, "labels"), "delivery", "graph")
+    return Deliveries(spark, root).latest(rows.withColumnRenamed("graph", "path"))
+
+
+def stored_files(spark: SparkSession, edges_root: str, labels_root: str) -> DataFrame:
+    """What is stored of every delivered file: ``(path, edges, labels, members, invalid_lines)``.
+
+    The roots are those of :func:`load_edge_lines` and :func:`compute_edge_lines`.
+    """
+    edges = stored_edges(spark, edges_root).groupBy("path").agg(F.count("*").alias("edges"))
+    labels = stored_labels(spark, labels_root).groupBy("path").agg(
+        F.count("*").alias("labels"), F.count_if(F.col("state") == G.MEMBER).alias("members")
+    )
+    store = Deliveries(spark, edges_root)
+    rejected = store.quarantine().select("path", F.col("bad_lines").alias("invalid_lines"))
+    out = store.files().select("path")
+    for part in (edges, labels, rejected):
+        out = out.join(part, "path", "left")
+    return out.fillna(0)
+
+
+def compute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute and store the seeded set of every accepted edge file; see :func:`compute_edge_lines`."""
+    return compute_edge_lines(spark, tables.edge_lines(spark, data_dir), out_dir or _computed_dir(spark, data_dir))
+
+
 def edge_file_mis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted edge file: vertices, members, share, rounds and iterations of its seeded set."""
     return _file_sets(spark, data_dir).summary().drop("elapsed_ms")
@@ -242,7 +266,8 @@ def compute_verify_edge_files(spark: SparkSession, data_dir: str, out_dir: str |
     result = M.maximal_independent_set(good, keys=["path"], seed=SEED)
     labels_root = join_path(root, "labels")
     L.write_labels_by(result.labels.select(F.col("path").alias("graph"), "id", "state"), labels_root, "graph")
-    return _check_stored(spark, good, labels_root).drop("members", "is_mis")
+    back = L.read_labels_by(spark, labels_root, "graph").withColumnRenamed("graph", "path")
+    return _check_stored(good, back).drop("members", "is_mis")
 
 
 def verify_computed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -256,13 +281,12 @@ def verify_computed_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     if read_text(spark, join_path(root, COMPUTED)) != str(M.fingerprint(tables.edge_lines(spark, data_dir))):
         compute_job(spark, data_dir, root)
     good = accepted_edges(_parsed_edges(spark, data_dir)).select("path", "src", "dst")
-    return _check_stored(spark, good, join_path(root, "labels"))
+    return _check_stored(good, stored_labels(spark, root))
 
 
-def _check_stored(spark: SparkSession, good: DataFrame, labels_root: str) -> DataFrame:
-    """Read the label folders under ``labels_root`` and verify each against its file's edges in ``good``."""
+def _check_stored(good: DataFrame, back: DataFrame) -> DataFrame:
+    """Verify the labels ``(path, id, state)`` that were read back against their files' edges in ``good``."""
     paths = good.select("path").distinct()
-    back = L.read_labels_by(spark, labels_root, "graph").withColumnRenamed("graph", "path")
     back = back.join(paths, "path", "left_semi")
     verdicts = V.verify_mis(
         G.resolve_labels(back, ["path"]),

@@ -116,15 +116,15 @@ def read_labels(spark: SparkSession, path: str, allow_null_state: bool = False)
     return _text(spark, path).where(_sure(ok, _fail("label"))).select(id_value.alias("id"), p["second"].alias("state"))
 
 
-def read_labels_by(spark: SparkSession, root: str, folder_col: str) -> DataFrame:
-    """Read folders written by :func:`write_labels_by` strictly as ``(folder_col, id, state)``.
+def read_labels_by(spark: SparkSession, root: str, *folder_cols: str) -> DataFrame:
+    """Read folders written by :func:`write_labels_by` strictly as ``(folder_cols..., id, state)``.
 
-    Any invalid line fails the job; the folder value comes from the folder name.
+    Any invalid line fails the job; the folder values come from the folder names, outermost first.
     """
-    text = spark.read.schema(f"value STRING, `{folder_col}` STRING").text(root)
+    text = spark.read.schema(", ".join(["value STRING", *[f"`{c}` STRING" for c in folder_cols]])).text(root)
     p = parse_pair(F.col("value"), "int")
     bad = F.raise_error(F.concat(F.lit("invalid label line: "), F.col("value")))
-    return text.where(_sure(p["valid"], bad)).select(folder_col, p["first"].alias("id"), p["second"].alias("state"))
+    return text.where(_sure(p["valid"], bad)).select(*folder_cols, p["first"].alias("id"), p["second"].alias("state"))
 
 
 def write_labels(labels: DataFrame, path: str, single_file: bool = True) -> None:

@@ -89,6 +89,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text so that readers find either the earlier one or this one, never a part of it."""
+    write_text(spark, f"{path}.new", text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    kind = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    files, found = _located(spark, path)
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(hadoop.Path(f"{path}.new")), files.makeQualified(found), how)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text stored at ``path``; empty if there is none or its writer was stopped halfway."""
     files, found = _located(spark, path)

@@ -8,6 +8,7 @@ import xxhash
 
 from brute import seeded_rounds
 from graphsets.plans import edge_files, follow_graph
+from graphsets.sources.deliveries import Deliveries
 
 
 def _fast_priority(seed, round_no, vertex):
@@ -52,5 +53,28 @@ def test_stored_labels_are_checked_as_they_are(spark, tmp_path):
         return {r["path"]: (r["vertices"], r["labelled"], r["is_mis"], r["n_unlabelled"]) for r in found}
 
     assert check() == {"a.csv": (3, 3, True, 0), "b.csv": (1, 1, True, 0)}
-    shutil.rmtree(out / "labels" / "graph=b.csv")  # a folder lost from storage
+    (lost,) = out.glob("labels/*/graph=b.csv")
+    shutil.rmtree(lost)  # a folder lost from storage
     assert check() == {"a.csv": (3, 3, True, 0), "b.csv": (1, 0, False, 1)}
+
+
+def test_rejected_and_replaced_files_leave_nothing_behind(spark, tmp_path):
+    """Files delivered again, as made up here: one grows, one is spoilt, one is mended, one does not come again."""
+    edges, labels = str(tmp_path / "edges"), str(tmp_path / "labels")
+
+    def deliver(files):
+        rows = [(path, no, line) for path, lines in files.items() for no, line in enumerate(lines, 1)]
+        lines = spark.createDataFrame(rows, "path STRING, line_no BIGINT, line STRING")
+        edge_files.load_edge_lines(spark, lines, edges)
+        edge_files.compute_edge_lines(spark, lines, labels)
+        return {r["path"]: tuple(r)[1:] for r in edge_files.stored_files(spark, edges, labels).collect()}
+
+    first = deliver({"grows": ["1,2"], "spoilt": ["1,2", "2,3"], "mended": ["x"], "stays": ["5,5"]})
+    assert first == {"grows": (1, 2, 1, 0), "spoilt": (2, 3, first["spoilt"][2], 0), "mended": (0, 0, 0, 1), "stays": (1, 1, 1, 0)}
+    second = deliver({"grows": ["1,2", "3,3"], "spoilt": ["1,2", "", "?"], "mended": ["8,9"]})
+    assert second == {"grows": (2, 3, 2, 0), "spoilt": (0, 0, 0, 2), "mended": (1, 2, 1, 0), "stays": (1, 1, 1, 0)}
+    assert {r["path"] for r in edge_files.stored_edges(spark, edges).collect()} == {"grows", "mended", "stays"}
+    # A delivery that was stopped before its end changes nothing for readers.
+    lines = spark.createDataFrame([("stays", 1, 1, 2)], "path STRING, line_no BIGINT, src BIGINT, dst BIGINT")
+    lines.write.parquet(Deliveries(spark, edges).folder("edges", "stopped"))
+    assert edge_files.stored_edges(spark, edges).where("path = 'stays'").count() == 1
