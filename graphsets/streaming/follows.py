@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.operators import graph as G
+from graphsets.operators.mis import maximal_independent_set
+from graphsets.operators.repair import repair_around
 from graphsets.plans import tables
 from graphsets.plans.follow_graph import LABEL_RUN
 from graphsets.sources import lines as L
-from graphsets.sources.workspace import exists, join_path, work_dir
+from graphsets.sources.buckets import BucketTable
+from graphsets.sources.workspace import exists, fresh_dir, join_path, read_text, replace_text, work_dir
 
 FOLLOW_SCHEMA = "src BIGINT, dst BIGINT, followed_at TIMESTAMP, ingested_at TIMESTAMP"
 LINES_SCHEMA = "path STRING, line_no BIGINT, line STRING"
@@ -68,17 +71,19 @@ def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
 def stream_degrees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every account's degree current as follow rows stream in.
 
-    A streaming aggregation counts row ends per account (a self-loop adds
-    2, repeats and late rows count); each batch's updated counts are stored,
-    and the current table keeps each account's latest count.
+    Each batch's row ends are counted per account (a self-loop adds 2, repeats and late rows
+    count) and added to a stored table with one row per account, of which only the buckets of the
+    batch's accounts are written anew. A replayed batch is recognised and not added again.
     """
     root = _job_dir(spark, "stream_degrees", data_dir, out_dir)
+    table = BucketTable(spark, join_path(root, "degrees"), "id BIGINT, degree BIGINT")
     follows = _stream(spark, data_dir, "follow_edges", FOLLOW_SCHEMA)
-    counts = G.degrees(follows.select("src", "dst"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(join_path(root, "updates")))
-    _run(writer, join_path(root, "checkpoint"))
-    updates = _read_batches(spark, join_path(root, "updates"), "id BIGINT, degree BIGINT")
-    return updates.groupBy("id").agg(F.max_by("degree", "batch").alias("degree"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(G.degrees(batch), batch_id, add="degree")
+
+    _run(follows.writeStream.foreachBatch(count), join_path(root, "checkpoint"))
+    return table.read()
 
 
 def stream_independence_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,62 +151,42 @@ def mis_incremental_update(
 
     The set stored first is the seeded set of the rows ingested before the
     ``stored_share`` quantile of ``ingested_at``; the later rows then arrive
-    as a stream. Each micro-batch repairs the latest stored labelling with
-    :func:`graphsets.operators.repair.repair_mis`, which only revisits the
-    neighbourhood of the new edges, and stores the result as a new version.
-    A replayed batch rewrites its own version, so restarts neither lose nor
-    double a batch. Returns the latest labelling ``(id, state,
-    decided_round, version)``: a maximal independent set of all rows so far.
+    as a stream. Labels and neighbours are stored by bucket of the account.
+    Each micro-batch looks up the neighbourhood of its edges there, repairs
+    it with :func:`graphsets.operators.repair.repair_around`, and writes only
+    the buckets that it changed. A replayed batch is recognised, so restarts
+    neither lose nor double one. Returns ``(id, state, decided_round,
+    version)``: a maximal independent set of all rows so far, with the batch
+    that last decided each account (0 for the set stored first).
     """
-    from graphsets.operators.mis import maximal_independent_set
-    from graphsets.operators.repair import repair_mis
-
     root = _job_dir(spark, "mis_incremental_update", data_dir, out_dir)
+    labels = BucketTable(spark, join_path(root, "labels"), "id BIGINT, state INT, decided_round INT, version INT")
+    neighbours = BucketTable(spark, join_path(root, "neighbours"), "id BIGINT, nbr BIGINT")
     follows = tables.follow_edges(spark, data_dir, with_times=True)
-    if exists(spark, join_path(root, "cutoff", "_SUCCESS")):
-        cutoff = spark.read.parquet(join_path(root, "cutoff")).collect()[0]["cutoff"]
-    else:
-        cutoff = follows.agg(F.percentile_approx(F.unix_micros("ingested_at"), stored_share, 10_000)).collect()[0][0]
-        spark.range(1).select(F.lit(cutoff).cast("long").alias("cutoff")).write.mode("overwrite").parquet(
-            join_path(root, "cutoff")
-        )
-    arrived_late = F.unix_micros("ingested_at") >= F.lit(cutoff)
-
-    labels_root = join_path(root, "labels")
-    if not exists(spark, join_path(labels_root, "version=0", "_SUCCESS")):
+    cutoff = read_text(spark, join_path(root, "cutoff"))
+    if not cutoff:
+        at = follows.agg(F.percentile_approx(F.unix_micros("ingested_at"), stored_share, 10_000)).first()[0]
+        cutoff = str(at or 0)
+        replace_text(spark, join_path(root, "cutoff"), cutoff)
+    arrived_late = F.unix_micros("ingested_at") >= F.lit(int(cutoff))
+
+    if labels.batch < 0:
         base = follows.where(~arrived_late).select("src", "dst")
-        base.write.mode("overwrite").parquet(join_path(root, "base_edges"))
-        stored = maximal_independent_set(
-            spark.read.parquet(join_path(root, "base_edges")), state_dir=join_path(root, "base_state"), input_id=data_dir
-        )
-        stored.labels.write.mode("overwrite").parquet(join_path(labels_root, "version=0"))
-
-    def latest_before(version: int) -> DataFrame:
-        versions = spark.read.parquet(labels_root).where(F.col("version") < version)
-        last = versions.agg(F.max("version")).collect()[0][0]
-        return versions.where(F.col("version") == last).select("id", "state", "decided_round")
+        neighbours.append(G.neighbor_pairs(base).distinct(), 0)
+        stored = maximal_independent_set(base, state_dir=join_path(root, "base_state"), input_id=data_dir)
+        labels.upsert(stored.labels.withColumn("version", F.lit(0)), 0)
 
     def repair(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        arrivals = join_path(root, "arrivals")
-        batch.select("src", "dst").write.mode("overwrite").parquet(join_path(arrivals, f"version={version}"))
-        earlier = spark.read.schema("src BIGINT, dst BIGINT, version INT").parquet(arrivals).where(
-            F.col("version") < version
-        )
-        old_edges = spark.read.parquet(join_path(root, "base_edges")).unionByName(earlier.select("src", "dst"))
-        new_edges = spark.read.parquet(join_path(arrivals, f"version={version}"))
-        repaired = repair_mis(
-            latest_before(version),
-            old_edges,
-            new_edges,
-            state_dir=join_path(root, "repair_state", f"version={version}"),
-        )
-        repaired.select("id", "state", "decided_round").write.mode("overwrite").parquet(
-            join_path(labels_root, f"version={version}")
-        )
+        if labels.batch >= version:
+            return
+        work = fresh_dir(spark, "repair")
+        batch.select("src", "dst").write.parquet(join_path(work, "edges"))
+        edges = spark.read.schema("src BIGINT, dst BIGINT").parquet(join_path(work, "edges"))
+        changed = repair_around(labels.lookup, neighbours.lookup, edges, state_dir=work)
+        neighbours.append(G.neighbor_pairs(edges).distinct(), version)
+        labels.upsert(changed.withColumn("version", F.lit(version)), version)
 
     stream = _stream(spark, data_dir, "follow_edges", FOLLOW_SCHEMA).where(arrived_late)
     _run(stream.writeStream.foreachBatch(repair), join_path(root, "checkpoint"))
-    versions = spark.read.parquet(labels_root)
-    last = versions.agg(F.max("version")).collect()[0][0]
-    return versions.where(F.col("version") == last).select("id", "state", "decided_round", "version")
+    return labels.read()

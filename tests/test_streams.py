@@ -1,11 +1,18 @@
 """Streaming jobs: results equal a batch computation, and a rerun changes nothing."""
 
+import datetime as dt
+import random
+
+from pyspark.sql import functions as F
+
+from brute import is_maximal_independent
 from compare import data_dir
 from graphsets.operators import graph as G
 from graphsets.operators import verify as V
 from graphsets.operators.repair import repair_mis
 from graphsets.operators import mis as M
 from graphsets.plans import tables
+from graphsets.sources.buckets import BucketTable
 from graphsets.streaming import follows as S
 
 
@@ -51,3 +58,44 @@ def test_streams_read_every_file_of_a_table(spark, tmp_path):
     follows.where("src >= 30").write.mode("append").parquet(str(tmp_path / "in" / "follow_edges.parquet"))
     got = S.stream_degrees(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert sum(row["degree"] for row in got.collect()) == 80
+
+
+def test_bucket_table_touches_only_its_buckets(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path), "id BIGINT, n BIGINT")
+    assert (table.batch, table.read().count()) == (-1, 0)
+    rows = spark.range(5000).withColumn("n", F.lit(1).cast("long"))
+    table.upsert(rows, 0, add="n")
+    before = set(table.read().inputFiles())
+    some = rows.where("id < 10")
+    table.upsert(some, 1, add="n")
+    table.upsert(some, 1, add="n")  # a replay adds nothing
+    assert table.read().groupBy("n").count().orderBy("n").collect() == [(1, 4990), (2, 10)]
+    assert len(before - set(table.read().inputFiles())) <= 10
+    assert len(table.lookup(some).inputFiles()) <= 10
+    table.upsert(some.withColumn("n", F.lit(7).cast("long")), 2)
+    assert {tuple(r) for r in table.lookup(rows.where("id IN (3, 12)")).collect()} == {(3, 7), (12, 1)}
+
+
+def test_appended_rows_stay_in_few_folders(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path), "id BIGINT, nbr BIGINT")
+    for batch in range(14):
+        table.append(spark.createDataFrame([(5, batch)], table.schema), batch)
+    assert sorted(r["nbr"] for r in table.read().collect()) == list(range(14))
+    assert len(table.read().inputFiles()) < 12
+
+
+def test_set_follows_edges_that_arrive_in_several_batches(spark, tmp_path):
+    rng = random.Random(9)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(rng.randrange(300), rng.randrange(300), None, start + dt.timedelta(minutes=i)) for i in range(600)]
+    table = str(tmp_path / "in" / "follow_edges.parquet")
+    seen = 0
+    for upto in (400, 500, 600):
+        spark.createDataFrame(rows[seen:upto], S.FOLLOW_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        seen = upto
+        out = S.mis_incremental_update(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+        labels = {r["id"]: (r["state"], r["decided_round"]) for r in out}
+        edges = [row[:2] for row in rows[:upto]]
+        assert len(out) == len(labels) == len({i for edge in edges for i in edge})
+        assert is_maximal_independent(edges, labels)
+    assert {r["version"] for r in out} == {0, 1, 2, 3}
