@@ -122,11 +122,17 @@ def train(rows: np.ndarray, poor: np.ndarray, steps: int = 300) -> np.ndarray:
     return weights * np.append(scale, 1)
 
 
+def training_bound(rows: int, wanted: int) -> int:
+    """Rows whose 64-bit hash is at most this number are about ``wanted`` of ``rows``, however many there are."""
+    return min(2**63 - 1, -(2**63) + wanted * 2**64 // max(rows, 1))
+
+
 def fit_scorer(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_rows: int = 5_000):
     """Learn to score texts; returns a function from a text column to its likelihood of being poor.
 
     The votes of all documents count in the estimate of the labellers. The scorer is trained on
-    about ``train_rows`` of them, picked by a hash of the id, which are gathered on the driver.
+    about ``train_rows`` of them, picked by a hash of the id; only their votes and features are
+    gathered on the driver, which have the same size for any text.
     """
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,16 +142,26 @@ def fit_scorer(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trai
     found = docs.select(text).mapInArrow(cast, ", ".join(f"{name} byte" for name in LABELLERS))
     patterns = found.groupBy(*LABELLERS).count().toPandas()  # at most 2^5 * 3 rows
     counts = patterns.pop("count").to_numpy(float)
-    share = min(1.0, train_rows / max(1.0, counts.sum()))
-    picked = F.pmod(F.xxhash64(F.col(doc_id), F.lit("train")), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    sample = docs.where(picked).select(F.col(text).alias("text")).toArrow()["text"].combine_chunks()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, start = batch.column(0), 0
+            for rows in features(texts):
+                cast_here = votes(texts[start : start + len(rows)])
+                start += len(rows)
+                columns = [pa.array([row.tobytes() for row in table], pa.binary()) for table in (cast_here, rows)]
+                yield pa.RecordBatch.from_arrays(columns, ["votes", "features"])
+
+    bound = training_bound(int(counts.sum()), train_rows)
+    picked = docs.where(F.xxhash64(F.col(doc_id), F.lit("train")) <= F.lit(bound))
+    sample = picked.select(text).mapInArrow(describe, "votes binary, features binary").toArrow()
     likely = dict(zip(map(bytes, patterns.to_numpy(np.int8)), poor_likelihood(patterns.to_numpy(), counts)))
-    poor = np.array([likely[bytes(row)] for row in votes(sample)], np.float32)
+    poor = np.array([likely[row] for row in sample["votes"].to_pylist()], np.float32)
     if not len(poor):
         weights = np.zeros(FEATURES + 2)
         weights[-1] = -1.0
     else:
-        weights = train(np.concatenate(list(features(sample))), poor)
+        weights = train(np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(len(poor), -1), poor)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -158,12 +174,13 @@ def fit_scorer(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trai
 def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_rows: int = 5_000) -> DataFrame:
     """Add ``poor`` (the likelihood that a document is poor) and ``kept`` (whether it is under 0.5).
 
-    Columns of those names are replaced. Null and empty texts hold nothing poor and are kept, as
+    Columns of those names are replaced. Null and empty texts hold nothing poor: they get 0 and are kept, as
     are all documents where the labellers agree on everything. Every row is judged by itself, so
     repeated rows get equal results.
     """
     score = fit_scorer(docs, doc_id, text, train_rows)
-    return docs.withColumn("poor", score(F.col(text))).withColumn("kept", F.col("poor") < 0.5)
+    poor = F.when(F.char_length(text) > 0, score(F.col(text))).otherwise(F.lit(0.0))
+    return docs.withColumn("poor", poor).withColumn("kept", F.col("poor") < 0.5)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
