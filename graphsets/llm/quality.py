@@ -9,6 +9,7 @@ also those on which the labellers had little to say.
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,7 +150,8 @@ def fit_scorer(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trai
             for rows in features(texts):
                 cast_here = votes(texts[start : start + len(rows)])
                 start += len(rows)
-                columns = [pa.array([row.tobytes() for row in table], pa.binary()) for table in (cast_here, rows)]
+                # Shares have few distinct values, so they shrink to a fraction on their way to the driver.
+                columns = [pa.array([row.tobytes() for row in cast_here], pa.binary()), pa.array([zlib.compress(row, 1) for row in rows], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["votes", "features"])
 
     bound = training_bound(int(counts.sum()), train_rows)
@@ -161,7 +163,10 @@ def fit_scorer(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trai
         weights = np.zeros(FEATURES + 2)
         weights[-1] = -1.0
     else:
-        weights = train(np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(len(poor), -1), poor)
+        rows = np.empty((len(poor), FEATURES + 1), np.float32)
+        for row, packed in zip(rows, sample["features"]):
+            row[:] = np.frombuffer(zlib.decompress(packed.as_py()), np.float32)
+        weights = train(rows, poor)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
