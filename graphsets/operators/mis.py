@@ -11,10 +11,12 @@ is undecided. The top-ranked vertex always wins, so every round decides at
 least one vertex; O(log n) rounds are expected.
 
 One round as relations, with ``A`` the undecided vertices and ``E`` the
-distinct loop-free edges between them, stored once with ``src < dst``:
+distinct loop-free edges between them, each stored once:
 
 1. Losers ``L``: the lower-ranked end of every edge. Priority is a pure
-   function of the id, so this is a projection of ``E`` with no join.
+   function of the id, so this is a projection of ``E`` with no join. It is
+   made when ``E`` is stored: edges lead from the winner of the coming round
+   to its loser, so each edge is hashed once a round however often it is read.
 2. Winners ``W = A - L``.
 3. Excluded ``X``: the losers of edges whose winning end is in ``W``.
 4. Next ``A = L - X`` (every vertex of ``A`` is in ``W`` or ``L``).
@@ -270,7 +272,10 @@ class _RoundStore:
         return written, {name: int(values[name] or 0) for name in metrics}
 
     def write_edges(self, edges: DataFrame, round_no: int) -> DataFrame:
-        """Store the distinct pairs left after ``round_no`` (round 0: all pairs of the input)."""
+        """Store the distinct pairs left after ``round_no`` (round 0: all pairs of the input).
+
+        Each leads from the end that wins the next round to the one that loses it.
+        """
         self.edge_tables.append(self.path("edges", f"round={round_no}"))
         return self.write(edges, "edges", f"round={round_no}")
 
@@ -369,7 +374,7 @@ def maximal_independent_set(
     # start opens a new one, so tables left by another computation are never
     # mixed in.
     base = _RoundStore(spark, state_dir or fresh_dir(spark, "mis"))
-    meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id, "ranked": ranked}
+    meta = {"seed": str(seed), "hasher": hasher, "keys": key_list, "input": input_id, "ranked": ranked, "edges_lead": "winner to loser"}
     done = []
     if state_dir is not None:
         meta["edges"] = input_fingerprint or fingerprint(edges.select(*key_list, "src", "dst"))
@@ -384,6 +389,13 @@ def maximal_independent_set(
         store = _RoundStore(spark, base.path("runs", generation))
     started = time.perf_counter()
 
+    def played(pairs: DataFrame, in_round: int) -> DataFrame:
+        """The pairs, each leading from the end that wins ``in_round`` to the other."""
+        if ranked:
+            return pairs
+        ends = F.col("winner").alias("src"), F.col("loser").alias("dst")
+        return contests(pairs, key_list, seed, in_round, hasher).select(*key_list, *ends)
+
     if done:
         round_no = len(done) - 1
         vertex_count, undecided = done[0][0], done[-1][0]
@@ -398,7 +410,7 @@ def maximal_independent_set(
         elif not distinct_pairs:
             lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
             pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
-        staged = store.write_edges(pairs, 0)
+        staged = store.write_edges(played(pairs, 1), 0)
         ids = endpoints(staged, key_list)
         if vertices is not None:
             ids = ids.unionByName(vertices.select(*key_list, "id")).distinct()
@@ -418,18 +430,12 @@ def maximal_independent_set(
         if round_no > max_rounds:
             raise RoundLimitExceeded(f"{undecided} vertices still undecided after {max_rounds} rounds")
         t0 = time.perf_counter()
-        # Contests are a projection (two hashes per edge); recomputing them
-        # for the second step is cheaper than caching an edge-sized table.
-        if ranked:
-            played = active_e.select(*key_list, F.col("src").alias("winner"), F.col("dst").alias("loser"))
-        else:
-            played = contests(active_e, key_list, seed, round_no, hasher)
-        lost = played.select(*key_list, F.col("loser").alias("id")).distinct().persist()
+        lost = active_e.select(*key_list, F.col("dst").alias("id")).distinct().persist()
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the
         # winner, no separate winner table.
-        won = endpoint_join(played, "winner", lost, "left_anti", hot, key_list)
-        excluded = won.select(*key_list, F.col("loser").alias("id")).distinct()
+        won = endpoint_join(active_e, "src", lost, "left_anti", hot, key_list)
+        excluded = won.select(*key_list, F.col("dst").alias("id")).distinct()
         # Every undecided vertex, tagged by whether it lost and whether it was
         # excluded; one grouping instead of a join per tag.
         tagged = (
@@ -454,7 +460,8 @@ def maximal_independent_set(
         undecided = counts["undecided"]
         if undecided > 0:
             active_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
-            active_e = store.write_edges(_between(active_e, active_v, hot, key_list), round_no)
+            between = _between(active_e, active_v, hot, key_list)
+            active_e = store.write_edges(played(between, round_no + 1), round_no)
         elapsed = int((time.perf_counter() - t0) * 1000)
         store.commit(round_no, undecided, elapsed)
         round_ms.append(elapsed)

@@ -124,3 +124,10 @@ def test_monitor_takes_waiting_files_together(spark, tmp_path):
         assert sorted((r["src"], r["dst"]) for r in out) == sorted(first)
         assert all(r["kind"] == ("self_loop" if r["src"] == r["dst"] else "adjacent") for r in out)
     assert [p.name for p in (tmp_path / "out" / "updates").iterdir()] == ["batch=0"]
+
+
+def test_incremental_update_takes_waiting_files_together(spark, tmp_path):
+    rows = _waiting_follows(spark, tmp_path / "in")
+    out = S.mis_incremental_update(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert is_maximal_independent([row[:2] for row in rows], {r["id"]: (r["state"], r["decided_round"]) for r in out})
+    assert BucketTable(spark, str(tmp_path / "out" / "labels"), "id BIGINT").batch == 1
