@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.sources.workspace import join_path, read_text, replace_text
+from graphsets.sources.workspace import join_path, names_in, read_text, replace_text
 
 BUCKETS = 256
 #: A bucket of appended rows is written anew once it lies in so many folders.
@@ -50,8 +50,11 @@ class BucketTable:
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """All rows, or only those in some buckets; no other files are opened."""
         folders = self._state()["folders"]
-        chosen = folders if buckets is None else [str(b) for b in buckets if str(b) in folders]
-        paths = [join_path(self.root, "rows", folder, f"bucket={b}") for b in chosen for folder in folders[b]]
+        return self._rows(folders if buckets is None else {str(b): folders[str(b)] for b in buckets if str(b) in folders})
+
+    def _rows(self, folders: dict[str, list[str]]) -> DataFrame:
+        """The rows that lie in these folders of each bucket."""
+        paths = [join_path(self.root, "rows", folder, f"bucket={b}") for b, names in folders.items() for folder in names]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -60,12 +63,14 @@ class BucketTable:
         """The rows of the ids in ``ids``."""
         return self.read(self.buckets_of(ids)).join(ids.select("id"), "id", "left_semi").select(*self.columns)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Store rows in a new folder; returns its name and the buckets that have rows in it."""
         folder = uuid.uuid4().hex
+        path = join_path(self.root, "rows", folder)
         # Rebalancing splits a bucket with a very frequent id over several tasks.
         dealt = rows.select(*self.columns, self._bucket().alias("bucket")).hint("rebalance", "bucket")
-        dealt.write.partitionBy("bucket").parquet(join_path(self.root, "rows", folder))
-        return folder
+        dealt.write.partitionBy("bucket").parquet(path)
+        return folder, [name.removeprefix("bucket=") for name in names_in(self.spark, path) if name.startswith("bucket=")]
 
     def _commit(self, batch: int, folders: dict) -> None:
         replace_text(self.spark, join_path(self.root, "current"), json.dumps({"batch": batch, "folders": folders}))
@@ -73,14 +78,15 @@ class BucketTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows; nothing happens if ``batch`` or a later one has taken effect already."""
         state = self._state()
-        touched = self.buckets_of(rows)
         if state["batch"] >= batch:
             return
-        folders = state["folders"]
-        full = [b for b in touched if len(folders.get(str(b), [])) >= MOST_FOLDERS]
-        new = self._write(rows.select(*self.columns).unionByName(self.read(full)) if full else rows)
-        added = {str(b): [new] if b in full else [*folders.get(str(b), []), new] for b in touched}
-        self._commit(batch, folders | added)
+        new, touched = self._write(rows)
+        folders = state["folders"] | {b: [*state["folders"].get(b, []), new] for b in touched}
+        full = [b for b in touched if len(folders[b]) > MOST_FOLDERS]
+        if full:
+            packed, _ = self._write(self._rows({b: folders[b] for b in full}))
+            folders |= {b: [packed] for b in full}
+        self._commit(batch, folders)
 
     def upsert(self, rows: DataFrame, batch: int, add: str | None = None) -> None:
         """Store rows with distinct ids, each in place of the id's earlier row.
@@ -91,11 +97,14 @@ class BucketTable:
         state = self._state()
         if state["batch"] >= batch:
             return
-        touched = self.buckets_of(rows)
-        old = self.read(touched)
-        if add:
-            merged = old.unionByName(rows.select(*self.columns)).groupBy("id").agg(F.sum(add).alias(add))
-        else:
-            merged = old.join(rows.select("id"), "id", "left_anti").unionByName(rows.select(*self.columns))
-        new = self._write(merged) if touched else None
-        self._commit(batch, state["folders"] | {str(b): [new] for b in touched})
+        new, touched = self._write(rows)
+        earlier = {b: state["folders"][b] for b in touched if b in state["folders"]}
+        if earlier:
+            # The new rows are read back, not worked out again.
+            rows, old = self._rows({b: [new] for b in touched}), self._rows(earlier)
+            if add:
+                merged = old.unionByName(rows).groupBy("id").agg(F.sum(add).alias(add))
+            else:
+                merged = old.join(rows.select("id"), "id", "left_anti").unionByName(rows)
+            new, touched = self._write(merged)
+        self._commit(batch, state["folders"] | {b: [new] for b in touched})

@@ -75,6 +75,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders right below the folder ``path``."""
+    files, found = _located(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(found)]
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a table that the caller wrote in the same run."""
     files, found = _located(spark, path)

@@ -131,3 +131,10 @@ def test_incremental_update_takes_waiting_files_together(spark, tmp_path):
     out = S.mis_incremental_update(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
     assert is_maximal_independent([row[:2] for row in rows], {r["id"]: (r["state"], r["decided_round"]) for r in out})
     assert BucketTable(spark, str(tmp_path / "out" / "labels"), "id BIGINT").batch == 1
+
+
+def test_degrees_take_waiting_files_together(spark, tmp_path):
+    rows = _waiting_follows(spark, tmp_path / "in")
+    out = S.stream_degrees(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sum(row["degree"] for row in out.collect()) == 2 * len(rows)
+    assert BucketTable(spark, str(tmp_path / "out" / "degrees"), "id BIGINT").batch == 0
