@@ -138,3 +138,13 @@ def test_degrees_take_waiting_files_together(spark, tmp_path):
     out = S.stream_degrees(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert sum(row["degree"] for row in out.collect()) == 2 * len(rows)
     assert BucketTable(spark, str(tmp_path / "out" / "degrees"), "id BIGINT").batch == 0
+
+
+def test_edge_lines_take_waiting_files_together(spark, tmp_path):
+    # The broken line is made up for this test.
+    lines = [("a.csv", i, f"{i},{i + 1}" if i % 5 else "no edge") for i in range(60)]
+    spark.createDataFrame(lines, S.LINES_SCHEMA).repartition(6).write.parquet(str(tmp_path / "in" / "edge_lines.parquet"))
+    out = S.stream_ingest_edge_lines(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert sorted((r["line_no"], r["src"], r["dst"]) for r in out) == [(i, i, i + 1) for i in range(60) if i % 5]
+    for stored in ("edges", "quarantine"):
+        assert [p.name for p in (tmp_path / "out" / stored).iterdir()] == ["batch=0"]
