@@ -4,10 +4,10 @@ Edge tables are joined to vertex tables on an endpoint column. In a social
 graph one account can sit on a tenth or more of all edges, so a plain
 shuffle join sends all of that account's edges to one task. These helpers
 split the work by a *hot set*: the vertices whose degree is so high that
-at most ``max_hot`` of them can exist. Edges whose endpoint is hot are
-joined by broadcasting the matching vertex rows, which are bounded by the
-hot set's size, so the big side is never shuffled on a hot key. All other
-edges take an ordinary shuffle join in which no key is heavy.
+at most ``max_hot`` of them can exist. The edges of a hot endpoint are dealt
+to ``SHARES`` shares, and its vertex row is copied to each of them. One
+ordinary shuffle join on endpoint and share then has no heavy key, and the
+edge table is worked out once, also when several such joins follow.
 
 The hot set's size bound is proven, not estimated: with ``2 * |E|`` edge
 ends in total, fewer than ``2 * |E| / threshold`` vertices can have degree
@@ -26,6 +26,7 @@ from graphsets.sources.workspace import fresh_dir
 
 MAX_HOT = 100_000
 MIN_HOT_DEGREE = 10_000
+SHARES = 64
 
 
 def hot_threshold(edge_rows: int, max_hot: int = MAX_HOT, min_degree: int = MIN_HOT_DEGREE) -> int:
@@ -81,8 +82,8 @@ def endpoint_join(
     ``vertices`` must hold at most one row per ``(keys..., id)``. ``how`` is
     any of ``inner``, ``left``, ``left_semi`` or ``left_anti``. The vertex
     table's extra columns are added as they are; its ``id`` becomes ``end``.
-    When ``hot`` is given, edges on hot endpoints are joined by broadcast
-    and the rest by a shuffle join, as described in the module docstring.
+    When ``hot`` is given, the edges of each hot endpoint are joined in
+    shares, as described in the module docstring.
     """
     keys = list(keys)
     on = [*keys, end]
@@ -92,8 +93,9 @@ def endpoint_join(
     # The hot set may be keyed more coarsely than the join (for example one
     # hot set for an edge table shared by several labellings).
     hot_on = [*[c for c in hot.columns if c != "id"], end]
-    hot_keys = F.broadcast(hot.withColumnRenamed("id", end))
-    hot_edges = edges.join(hot_keys, hot_on, "left_semi")
-    cold_edges = edges.join(hot_keys, hot_on, "left_anti")
-    hot_right = F.broadcast(right.join(hot_keys, hot_on, "left_semi"))
-    return hot_edges.join(hot_right, on, how).unionByName(cold_edges.join(right, on, how))
+    marked = F.broadcast(hot.withColumnRenamed("id", end).withColumn("__hot", F.lit(True)))
+    own = F.pmod(F.xxhash64(*edges.columns), F.lit(SHARES)).cast("int")
+    dealt = edges.join(marked, hot_on, "left").withColumn("__share", F.when(F.col("__hot"), own).otherwise(F.lit(0)))
+    every = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    copied = right.join(marked, hot_on, "left").withColumn("__share", F.explode(every))
+    return dealt.drop("__hot").join(copied.drop("__hot"), [*on, "__share"], how).drop("__share")

@@ -50,3 +50,14 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, capsys):
     assert "md5" in text
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_joins_in_a_row_read_the_edges_once(spark, tmp_path):
+    _hub_graph(spark).write.parquet(str(tmp_path / "edges"))
+    edges = spark.read.parquet(str(tmp_path / "edges"))
+    hot = hot_vertices(edges, min_degree=50)
+    vertices = spark.createDataFrame([(i,) for i in range(401)], "id BIGINT")
+    joined = endpoint_join(endpoint_join(edges, "src", vertices, "left_semi", hot), "dst", vertices, "left_semi", hot)
+    plan = joined._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert plan.count("[src#") == 1
+    assert joined.count() == edges.count()
