@@ -95,7 +95,8 @@ def independent_waves(
         answered = store(answers.observe(count, F.count_if("refused").alias("left")), round_no, "answered")
         left = count.get["left"]
         if left:
-            seen = with_ends(["wave", "refused"])
+            # Read by three steps below; edges between settled ends have nothing to tell any more.
+            seen = store(with_ends(["wave", "refused"]).where("src_refused OR dst_refused"), round_no, "live")
             news = [
                 seen.where(f"{end}_refused AND NOT {other}_refused").select(*keys, F.col(end).alias("id"), F.col(f"{other}_wave").alias("wave"))
                 for end, other in (("src", "dst"), ("dst", "src"))
@@ -104,7 +105,7 @@ def independent_waves(
             heard = news[0].unionByName(news[1]).groupBy(*keys, "id").agg(F.collect_set("wave").alias("heard"))
             taken = F.array_union("taken", F.coalesce("heard", F.array().cast("array<int>")))
             waiting = answered.where("refused").join(heard, [*keys, "id"], "left").select(*keys, "id", taken.alias("taken"))
-            live = store(seen.where("src_refused AND dst_refused").select(*keys, "src", "dst"), round_no, "live")
+            live = seen.where("src_refused AND dst_refused").select(*keys, "src", "dst")
     stored = spark.read.schema(answered.schema).parquet(join_path(root, "answered"))
     for done in ("pairs", "live", "asking"):
         delete(spark, join_path(root, done))
