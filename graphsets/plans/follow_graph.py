@@ -352,7 +352,8 @@ def local_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts adjacent to a round-one winner, each once, with state -1."""
     edges = tables.follow_edges(spark, data_dir)
-    pairs = G.undirected_edges(edges)
+    # Four steps read the distinct pairs.
+    pairs = _replace_table(G.undirected_edges(edges), join_path(fresh_dir(spark, "exclude_neighbors"), "pairs"))
     winners = M.local_maxima(pairs, G.endpoints(edges), seed=SEED, round_no=1)
     hot = hot_vertices(pairs)
     out = M.exclude_neighbors(pairs, winners, seed=SEED, round_no=1, hot=hot)
