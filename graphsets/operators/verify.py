@@ -26,8 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.operators.graph import EXCLUDED, MEMBER, endpoints, undirected_edges
+from graphsets.operators.graph import EXCLUDED, MEMBER, endpoints, neighbor_pairs, undirected_edges
 from graphsets.operators.skew import endpoint_join
+from graphsets.sources.workspace import fresh_dir, join_path
 
 _SINGLE = "__graph"
 
@@ -67,11 +68,7 @@ def covered_vertices(
     """Distinct vertices with a member neighbour other than themselves: ``(keys..., id)``."""
     keys = list(keys)
     members = states.where(F.col("state") == MEMBER).select(*keys, "id")
-    pairs = undirected_edges(edges, keys)
-    both_ways = pairs.select(*keys, F.col("src").alias("id"), F.col("dst").alias("nbr")).unionByName(
-        pairs.select(*keys, F.col("dst").alias("id"), F.col("src").alias("nbr"))
-    )
-    touched = endpoint_join(both_ways, "nbr", members, "inner", hot, keys)
+    touched = endpoint_join(neighbor_pairs(edges, keys), "nbr", members, "inner", hot, keys)
     return touched.select(*keys, "id").distinct()
 
 
@@ -153,35 +150,44 @@ def verify_mis(
     if "conflict" not in states.columns:
         states = states.withColumn("conflict", F.lit(False))
 
-    def per_key(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-    indep = independence_violations(states, edges, keys, ignore_self_loops, hot)
-    maxim = maximality_violations(states, edges, keys, ignore_self_loops, hot)
-    counts_indep = indep.groupBy(*keys).agg(
-        F.count_if(F.col("kind") == "adjacent").alias("n_adjacent"),
-        F.count_if(F.col("kind") == "self_loop").alias("n_self_loop"),
-    )
-    counts_max = maxim.groupBy(*keys).agg(
-        F.count_if(F.col("kind") == "uncovered").alias("n_uncovered"),
-        F.count_if(F.col("kind") == "isolated").alias("n_isolated"),
+    # Each edge is joined to the members at both of its ends once, and stored: what it says about its
+    # vertices and which pairs of members it joins are then two readings of a plain table.
+    members = states.where(F.col("state") == MEMBER).select(*keys, "id")
+    tagged = edges.select(*keys, "src", "dst")
+    for end in ("src", "dst"):
+        tagged = endpoint_join(tagged, end, members.withColumn(f"{end}_in", F.lit(True)), "left", hot, keys)
+    tagged = tagged.fillna(False, ["src_in", "dst_in"])
+    path = join_path(fresh_dir(spark, "staging"), "tagged_edges")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
+
+    proper = F.coalesce(F.col("src") != F.col("dst"), F.lit(False))
+    joined_members = tagged.where(F.col("src_in") & F.col("dst_in"))
+    if ignore_self_loops:
+        joined_members = joined_members.where(proper)
+    pairs = joined_members.select(*keys, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    counts_pairs = pairs.groupBy(*keys).agg(
+        F.count_if(proper).alias("n_adjacent"), F.count_if(~proper).alias("n_self_loop")
     )
-    counts_states = states.groupBy(*keys).agg(
-        F.count_if(~F.col("state").isin(MEMBER, EXCLUDED)).alias("odd_states"),
-        F.count_if(F.col("conflict")).alias("n_conflict"),
+
+    seen = [
+        F.struct(F.col(end).alias("id"), (proper & F.col(f"{other}_in")).alias("covered"), proper.alias("proper"))
+        for end, other in (("src", "dst"), ("dst", "src"))
+    ]
+    ends = tagged.select(*keys, F.inline(F.array(*seen))).groupBy(*keys, "id").agg(
+        F.bool_or("covered").alias("covered"), F.bool_or("proper").alias("proper")
     )
-    # Endpoints without a label: per graph, all endpoints minus the labelled ones.
-    ends = endpoints(edges, keys)
-    labelled_ends = per_key(states.select(*keys, "id").join(ends, [*keys, "id"], "left_semi"), "labelled_ends")
-    subjects_ends = subjects.join(per_key(ends, "all_ends"), keys, "left")
-
-    joined = (
-        subjects_ends.join(counts_indep, keys, "left")
-        .join(counts_max, keys, "left")
-        .join(counts_states, keys, "left")
-        .join(labelled_ends, keys, "left")
-        .fillna(0, ["n_adjacent", "n_self_loop", "n_uncovered", "n_isolated", "odd_states", "n_conflict", "labelled_ends", "all_ends"])
+    on_edge = F.coalesce(F.col("proper") if ignore_self_loops else F.col("proper").isNotNull(), F.lit(False))
+    lacking = (F.col("state") == EXCLUDED) & ~F.coalesce("covered", F.lit(False))
+    # An endpoint without a label has no state here.
+    decided = F.coalesce(F.col("state").isin(MEMBER, EXCLUDED), F.lit(False))
+    counts_vertices = states.select(*keys, "id", "state", "conflict").join(ends, [*keys, "id"], "full").groupBy(*keys).agg(
+        F.count_if(lacking & on_edge).alias("n_uncovered"),
+        F.count_if(lacking & ~on_edge).alias("n_isolated"),
+        F.count_if(~decided).alias("n_unlabelled"),
+        F.count_if("conflict").alias("n_conflict"),
     )
-    unlabelled = F.col("odd_states") + F.col("all_ends") - F.col("labelled_ends")
-    out = joined.withColumn("n_unlabelled", unlabelled).select(*keys, *verdict_columns(require_complete))
+    counts = ["n_adjacent", "n_self_loop", "n_uncovered", "n_isolated", "n_unlabelled", "n_conflict"]
+    found = subjects.join(counts_pairs, keys, "left").join(counts_vertices, keys, "left").fillna(0, counts)
+    out = found.select(*keys, *verdict_columns(require_complete))
     return out.drop(_SINGLE) if single else out

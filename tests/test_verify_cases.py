@@ -73,3 +73,12 @@ def test_conflicting_labels_count_as_unlabelled(spark):
     raw = spark.createDataFrame([(1, 1), (1, 1), (2, -1), (3, 1), (3, -1)], "id BIGINT, state INT")
     r = V.verify_mis(G.resolve_labels(raw), e).collect()[0]
     assert (r["n_conflict"], r["n_unlabelled"]) == (1, 3)
+
+
+def test_verdict_reads_the_edges_once(spark, tmp_path):
+    spark.createDataFrame([(1, 2), (2, 1), (2, 3), (4, 4), (None, 5)], "src BIGINT, dst BIGINT").write.parquet(str(tmp_path / "edges"))
+    states = spark.createDataFrame([(1, 1), (2, 1), (3, -1), (4, 1), (5, -1), (6, -1)], "id BIGINT, state INT")
+    verdict = V.verify_mis(states, spark.read.parquet(str(tmp_path / "edges")))
+    assert not [f for f in verdict.inputFiles() if str(tmp_path) in f]
+    # The missing id of the last edge is a vertex without a label.
+    assert tuple(verdict.first()) == (False, "independence", 1, 1, 1, 1, 1, 0)
