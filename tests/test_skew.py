@@ -3,6 +3,9 @@
 import random
 
 from brute import seeded_rounds
+from pyspark.sql import functions as F
+
+from graphsets.operators import graph as G
 from graphsets.operators import mis as M
 from graphsets.operators.skew import endpoint_join, hot_threshold, hot_vertices
 
@@ -61,3 +64,18 @@ def test_joins_in_a_row_read_the_edges_once(spark, tmp_path):
     plan = joined._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
     assert plan.count("[src#") == 1
     assert joined.count() == edges.count()
+
+
+def test_neighbour_messages_read_the_edges_once(spark, tmp_path):
+    _hub_graph(spark).write.parquet(str(tmp_path / "edges"))
+    edges = spark.read.parquet(str(tmp_path / "edges"))
+    vertices = spark.createDataFrame([(i, i % 2) for i in range(401)], "id BIGINT, state INT")
+    told = G.aggregate_neighbors(G.Graph(vertices, edges), F.sum("nbr_state").alias("odd"), F.count("*").alias("n"))
+    plan = told._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert plan.count("[src#") == 1
+    pairs = [(r["src"], r["dst"]) for r in edges.collect() if r["src"] != r["dst"]]
+    want = {}
+    for a, b in pairs + [(b, a) for a, b in pairs]:
+        odd, n = want.get(a, (0, 0))
+        want[a] = (odd + b % 2, n + 1)
+    assert {r["id"]: (r["odd"], r["n"]) for r in told.collect()} == want
