@@ -46,12 +46,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphsets.functions.priority import beats, priority
-from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED, endpoints
-from graphsets.operators.skew import endpoint_join, hot_vertices
+from graphsets.operators.graph import EXCLUDED, MEMBER, UNDECIDED
+from graphsets.operators.skew import endpoint_join, hot_threshold, hot_vertices
 from graphsets.sources.workspace import delete, fresh_dir, join_path, read_text, write_text
 
 DEFAULT_SEED = 42
 DEFAULT_MAX_ROUNDS = 100
+#: So many undecided vertices are sent to every task, which then filters its edges where they lie.
+FEW = 1_000_000
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -396,6 +398,7 @@ def maximal_independent_set(
         ends = F.col("winner").alias("src"), F.col("loser").alias("dst")
         return contests(pairs, key_list, seed, in_round, hasher).select(*key_list, *ends)
 
+    hot = first_lost = None
     if done:
         round_no = len(done) - 1
         vertex_count, undecided = done[0][0], done[-1][0]
@@ -411,17 +414,31 @@ def maximal_independent_set(
             lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
             pairs = edges.select(*key_list, lo.alias("src"), hi.alias("dst")).distinct()
         staged = store.write_edges(played(pairs, 1), 0)
-        ids = endpoints(staged, key_list)
+        # One grouping of the edge ends tells the vertices, their degrees and who loses round 1.
+        proper = F.coalesce(F.col("src") != F.col("dst"), F.lit(False))
+        ends = [
+            F.struct(F.col(end).alias("id"), proper.cast("long").alias("degree"), (proper & F.lit(end == "dst")).alias("lost"))
+            for end in ("src", "dst")
+        ]
+        ids = staged.select(*key_list, F.inline(F.array(*ends)))
         if vertices is not None:
-            ids = ids.unionByName(vertices.select(*key_list, "id")).distinct()
-        first = ids.select(*key_list, "id", F.lit(UNDECIDED).cast("int").alias("state"))
-        written, counts = store.write_observed(first, {"undecided": F.count(F.lit(1))}, "status", "round=0")
+            alone = vertices.select(*key_list, "id", F.lit(0).cast("long").alias("degree"), F.lit(False).alias("lost"))
+            ids = ids.unionByName(alone)
+        first = ids.groupBy(*key_list, "id").agg(F.sum("degree").alias("degree"), F.bool_or("lost").alias("lost"))
+        first = first.withColumn("state", F.lit(UNDECIDED).cast("int"))
+        metrics = {"undecided": F.count(F.lit(1)), "ends": F.sum("degree"), "most": F.max("degree")}
+        written, counts = store.write_observed(first, metrics, "status", "round=0")
         round_no, vertex_count, undecided = 0, counts["undecided"], counts["undecided"]
         active_v = written.select(*key_list, "id")
+        first_lost = written.where("lost").select(*key_list, "id")
+        threshold = hot_threshold(counts["ends"] // 2)
+        if counts["most"] >= threshold:
+            hot = written.where(F.col("degree") >= threshold).select(*key_list, "id")
         active_e = staged.where(F.col("src") != F.col("dst"))
         store.commit(0, undecided, int((time.perf_counter() - started) * 1000))
     round_ms = [elapsed for _, elapsed in done[1:]]
-    hot = hot_vertices(active_e, key_list) if undecided else None
+    if done and undecided:
+        hot = hot_vertices(active_e, key_list)
 
     while undecided > 0:
         if stop_after is not None and round_no >= stop_after:
@@ -430,7 +447,10 @@ def maximal_independent_set(
         if round_no > max_rounds:
             raise RoundLimitExceeded(f"{undecided} vertices still undecided after {max_rounds} rounds")
         t0 = time.perf_counter()
-        lost = active_e.select(*key_list, F.col("dst").alias("id")).distinct().persist()
+        if first_lost is not None:
+            lost, first_lost = first_lost, None
+        else:
+            lost = active_e.select(*key_list, F.col("dst").alias("id")).distinct().persist()
         # A winner never loses, so the excluded vertices are the losers of
         # contests whose winning end lost nowhere: one anti join on the
         # winner, no separate winner table.
@@ -460,7 +480,8 @@ def maximal_independent_set(
         undecided = counts["undecided"]
         if undecided > 0:
             active_v = written.where(F.col("state") == UNDECIDED).select(*key_list, "id")
-            between = _between(active_e, active_v, hot, key_list)
+            few = active_v if undecided > FEW else F.broadcast(active_v)
+            between = _between(active_e, few, None if undecided <= FEW else hot, key_list)
             active_e = store.write_edges(played(between, round_no + 1), round_no)
         elapsed = int((time.perf_counter() - t0) * 1000)
         store.commit(round_no, undecided, elapsed)

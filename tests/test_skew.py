@@ -79,3 +79,13 @@ def test_neighbour_messages_read_the_edges_once(spark, tmp_path):
         odd, n = want.get(a, (0, 0))
         want[a] = (odd + b % 2, n + 1)
     assert {r["id"]: (r["odd"], r["n"]) for r in told.collect()} == want
+
+
+def test_first_round_takes_degrees_from_its_vertices(spark, monkeypatch):
+    def read_again(*args):
+        raise AssertionError("the edges were read again for their degrees")
+
+    monkeypatch.setattr(M, "hot_vertices", read_again)
+    star = [(0, i) for i in range(1, 10_101)] + [(7, 7), (-1, -1)]
+    labels = M.maximal_independent_set(spark.createDataFrame(star, "src BIGINT, dst BIGINT")).labels.collect()
+    assert {r["id"]: (r["state"], r["decided_round"]) for r in labels} == seeded_rounds(star)
