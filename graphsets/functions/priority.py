@@ -42,5 +42,9 @@ def priority(id_col: Column, seed, round_no, hasher: str = "md5") -> Column:
 
 
 def beats(p_a: Column, id_a: Column, p_b: Column, id_b: Column) -> Column:
-    """True when vertex a outranks vertex b: higher priority, else larger id."""
-    return (p_a > p_b) | ((p_a == p_b) & (id_a > id_b))
+    """True when vertex a outranks vertex b: higher priority, else larger id.
+
+    Compared as pairs, which name each priority, and so work it out, only once.
+    """
+    a, b = (F.struct(p.alias("priority"), i.alias("id")) for p, i in ((p_a, id_a), (p_b, id_b)))
+    return a > b

@@ -76,11 +76,12 @@ def contests(edges: DataFrame, keys: Sequence[str], seed, round_no: int, hasher:
     p_src = priority(F.col("src"), s, round_no, hasher)
     p_dst = priority(F.col("dst"), s, round_no, hasher)
     src_wins = beats(p_src, F.col("src"), p_dst, F.col("dst"))
-    return edges.select(
-        *keys,
-        F.when(src_wins, F.col("src")).otherwise(F.col("dst")).alias("winner"),
-        F.when(src_wins, F.col("dst")).otherwise(F.col("src")).alias("loser"),
+    # Both columns come from one expression: two would hash the ends once each, and again in every
+    # filter on them.
+    src_first, dst_first = (
+        F.struct(F.col(a).alias("winner"), F.col(b).alias("loser")) for a, b in (("src", "dst"), ("dst", "src"))
     )
+    return edges.select(*keys, F.inline(F.array(F.when(src_wins, src_first).otherwise(dst_first))))
 
 
 def losers(edges: DataFrame, keys: Sequence[str], seed, round_no: int, hasher: str) -> DataFrame:

@@ -86,10 +86,15 @@ def endpoint_join(
     shares, as described in the module docstring.
     """
     keys = list(keys)
-    on = [*keys, end]
+    # The id comes first, so that rows are sorted by number and only then by keys, which may be long texts.
+    on = [end, *keys]
     right = vertices.withColumnRenamed("id", end)
+
+    def in_order(joined: DataFrame) -> DataFrame:
+        return joined.select(*keys, end, *[c for c in joined.columns if c not in on]) if keys else joined
+
     if hot is None:
-        return edges.join(right, on, how)
+        return in_order(edges.join(right, on, how))
     # The hot set may be keyed more coarsely than the join (for example one
     # hot set for an edge table shared by several labellings).
     hot_on = [*[c for c in hot.columns if c != "id"], end]
@@ -98,4 +103,4 @@ def endpoint_join(
     dealt = edges.join(marked, hot_on, "left").withColumn("__share", F.when(F.col("__hot"), own).otherwise(F.lit(0)))
     every = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
     copied = right.join(marked, hot_on, "left").withColumn("__share", F.explode(every))
-    return dealt.drop("__hot").join(copied.drop("__hot"), [*on, "__share"], how).drop("__share")
+    return in_order(dealt.drop("__hot").join(copied.drop("__hot"), [*on, "__share"], how).drop("__share"))

@@ -148,7 +148,8 @@ def load_edge_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
 def stored_edges(spark: SparkSession, root: str) -> DataFrame:
     """The edges of all files that :func:`load_edge_lines` stored, as last delivered: ``(path, line_no, src, dst)``."""
     schema = "path STRING, line_no BIGINT, src BIGINT, dst BIGINT, delivery STRING"
-    return Deliveries(spark, root).latest(spark.read.schema(schema).parquet(join_path(root, "edges")))
+    reader = spark.read.schema(schema).option("basePath", join_path(root, "edges"))
+    return Deliveries(spark, root).latest("edges", lambda folders: reader.parquet(*folders))
 
 
 def ingest_edge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -223,8 +224,12 @@ def compute_edge_lines(spark: SparkSession, lines: DataFrame, root: str) -> Data
 
 def stored_labels(spark: SparkSession, root: str) -> DataFrame:
     """The label lines that :func:`compute_edge_lines` stored, as of each file's last delivery: ``(path, id, state)``."""
-    rows = L.read_labels_by(spark, join_path(root, "labels"), "delivery", "graph")
-    return Deliveries(spark, root).latest(rows.withColumnRenamed("graph", "path"))
+
+    def read(folders: list[str]) -> DataFrame:
+        rows = L.read_labels_by(spark, join_path(root, "labels"), "delivery", "graph", folders=folders)
+        return rows.withColumnRenamed("graph", "path")
+
+    return Deliveries(spark, root).latest("labels", read)
 
 
 def stored_files(spark: SparkSession, edges_root: str, labels_root: str) -> DataFrame:

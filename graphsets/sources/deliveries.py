@@ -12,11 +12,12 @@ or now rejected file survives there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.sources.workspace import join_path, read_text, replace_text
+from graphsets.sources.workspace import join_path, names_in, read_text, replace_text
 
 
 class Deliveries:
@@ -56,7 +57,14 @@ class Deliveries:
         """The files whose latest delivery was rejected."""
         return self.files().where(~F.col("accepted"))
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Those of a table's stored rows ``(delivery, path, ...)`` that belong to the latest delivery of an accepted file."""
+    def latest(self, table: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The stored rows of ``table`` that belong to the latest delivery of an accepted file.
+
+        ``read`` makes ``(delivery, path, ...)`` rows of a list of folders. It gets those of deliveries
+        that still count, so that what was replaced is neither listed nor opened; all if none counts.
+        """
         valid = self.files().where("accepted").select("delivery", "path")
-        return rows.join(valid, ["delivery", "path"], "left_semi").drop("delivery")
+        names = {f"delivery={row['delivery']}" for row in valid.select("delivery").distinct().collect()}
+        root = join_path(self.root, table)
+        folders = [join_path(root, name) for name in names_in(self.spark, root) if name in names]
+        return read(folders or [root]).join(valid, ["delivery", "path"], "left_semi").drop("delivery")

@@ -116,12 +116,14 @@ def read_labels(spark: SparkSession, path: str, allow_null_state: bool = False)
     return _text(spark, path).where(_sure(ok, _fail("label"))).select(id_value.alias("id"), p["second"].alias("state"))
 
 
-def read_labels_by(spark: SparkSession, root: str, *folder_cols: str) -> DataFrame:
+def read_labels_by(spark: SparkSession, root: str, *folder_cols: str, folders: list[str] | None = None) -> DataFrame:
     """Read folders written by :func:`write_labels_by` strictly as ``(folder_cols..., id, state)``.
 
     Any invalid line fails the job; the folder values come from the folder names, outermost first.
+    ``folders`` names those below ``root`` to read, if not all.
     """
-    text = spark.read.schema(", ".join(["value STRING", *[f"`{c}` STRING" for c in folder_cols]])).text(root)
+    schema = ", ".join(["value STRING", *[f"`{c}` STRING" for c in folder_cols]])
+    text = spark.read.schema(schema).option("basePath", root).text(folders or [root])
     p = parse_pair(F.col("value"), "int")
     bad = F.raise_error(F.concat(F.lit("invalid label line: "), F.col("value")))
     return text.where(_sure(p["valid"], bad)).select(*folder_cols, p["first"].alias("id"), p["second"].alias("state"))

@@ -195,3 +195,9 @@ def test_a_finished_run_leaves_no_edge_table(spark, tmp_path):
 def test_jobs_find_their_folder_in_a_later_session(spark):
     session_folder = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[1]
     assert session_folder not in work_dir(spark, "job")
+
+
+def test_each_end_of_an_edge_is_hashed_once(spark, capsys):
+    pairs = spark.range(100).select(F.col("id").alias("src"), (F.col("id") * 7 % 100).alias("dst")).distinct()
+    M.contests(pairs, [], 42, 1, "md5").explain()
+    assert capsys.readouterr().out.count("md5(") == 2

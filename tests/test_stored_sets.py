@@ -78,3 +78,17 @@ def test_rejected_and_replaced_files_leave_nothing_behind(spark, tmp_path):
     lines = spark.createDataFrame([("stays", 1, 1, 2)], "path STRING, line_no BIGINT, src BIGINT, dst BIGINT")
     lines.write.parquet(Deliveries(spark, edges).folder("edges", "stopped"))
     assert edge_files.stored_edges(spark, edges).where("path = 'stays'").count() == 1
+
+
+def test_replaced_deliveries_are_not_read(spark, tmp_path):
+    """Two deliveries of the same made-up files: readers open the second one's folders only."""
+    edges, labels = str(tmp_path / "edges"), str(tmp_path / "labels")
+    for line in ("1,2", "2,3"):
+        lines = spark.createDataFrame([("a", 1, line), ("b", 1, line)], "path STRING, line_no BIGINT, line STRING")
+        last = edge_files.load_edge_lines(spark, lines, edges)
+        edge_files.compute_edge_lines(spark, lines, labels)
+    opened = [f for f in edge_files.stored_edges(spark, edges).inputFiles() if "/edges/edges/" in f]
+    assert opened and all(f"delivery={last}" in f for f in opened)
+    opened = [f for f in edge_files.stored_labels(spark, labels).inputFiles() if "/labels/labels/" in f]
+    assert len({f.split("delivery=")[1].split("/")[0] for f in opened}) == 1
+    assert sorted(tuple(r)[:2] for r in edge_files.stored_labels(spark, labels).collect()) == [("a", 2), ("a", 3), ("b", 2), ("b", 3)]
