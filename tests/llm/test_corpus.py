@@ -14,7 +14,7 @@ from graphsets.llm import exact_dedup, html_text, mixing, near_dedup, neighbours
 from graphsets.llm.digest_index import DigestIndex
 from graphsets.llm.nnls import nnls
 from graphsets.llm.url_lists import judge_captures
-from graphsets.llm.vantage_tree import VantageTree
+from graphsets.llm.vantage_tree import LEAF, VantageTree
 
 
 def _prose(seed, n):
@@ -179,6 +179,33 @@ def test_vantage_tree_is_exact_with_factor_one():
     assert np.allclose(scores, np.sort(queries @ vectors.T, axis=1)[:, -10:])
 
 
+def test_vantage_tree_searches_many_queries_together_as_it_does_one(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Whole numbers give the same products in any order of addition, and many equal ones.
+    vectors = np.unique(rng.integers(-3, 4, size=(3000, 6)), axis=0).astype(float)
+    queries = rng.integers(-3, 4, size=(300, 6)).astype(float)
+    tree, count, partition = VantageTree(vectors), [], np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda *args, **named: count.append(1) or partition(*args, **named))
+    for factor in (1.0, 2.0, 4.0):
+        alone = [tree.search(query[None], 10, factor) for query in queries]
+        count.clear()
+        together = tree.search(queries, 10, factor)
+        # A few array operations for each part of the tree, whatever paths the queries take.
+        assert len(count) <= 8 * len(vectors) / LEAF
+        for one, all_ in zip(zip(*alone), together):
+            assert (np.concatenate(one) == all_).all()
+
+
+@pytest.mark.parametrize("size", [0, 1, 128, 129, 130])
+def test_vantage_tree_of_few_vectors(size):
+    vectors = np.random.default_rng(size).normal(size=(size, 3))
+    rows, scores = VantageTree(vectors).search(np.ones((2, 3)), 131)
+    for found, score in zip(rows, scores):
+        assert sorted(found[found >= 0]) == list(range(size))
+        assert np.allclose(score[found >= 0], vectors[found[found >= 0]].sum(axis=1)) and (score[found < 0] == -np.inf).all()
+    assert len(VantageTree(vectors).search(np.ones((0, 3)), 5)[0]) == 0
+
+
 @pytest.mark.parametrize("dimension", [4, 8, 16])
 def test_nearest_finds_neighbours_of_structured_vectors(dimension):
     rng = np.random.default_rng(dimension)
