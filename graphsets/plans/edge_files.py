label_file_coverage: join labels to graphs without copying each graph for its labellings

Symptom: CPU time and shuffle rise steeply as more and larger files are checked: 6 MB shuffled on the small tables, 95 MB on the large ones.
Evidence: Every graph's vertices were copied to each of its labellings, shuffled and sorted again for a full outer join. The check for conflicting labels shuffled all label lines three times, to join them with themselves.
Fix: Vertices are counted once per graph, and only the labels are joined to them. Ids with several states are found first and stored; usually few, they are then broadcast to the lines. Other jobs that check labelling files use the same step.
Effect: at 1 GB of input CPU 485 -> 375 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 353 MB; at 6 GB of input CPU 1857 -> 1266 s, shuffle 8.51 -> 3.63 GB, spill 0.78 -> 0.68 GB, read 2.26 -> 2.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 454 -> 350 s, shuffle 1.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 353 MB.

@@ -438,7 +438,10 @@ def label_file_coverage(spark: SparkSession, data_dir: str, out_dir: str | None
     pairs = requests.select(*PAIR).distinct().join(e_status.select("graph_path"), "graph_path").join(
         l_status.select("labels_path"), "labels_path"
     )
-    graph_ids = G.endpoints(parsed_e.where(F.col("valid")), ["path"]).select(
+    # Stored, so that its true size is known when the label rows are joined to it.
+    pairs = _stage(pairs, fresh_dir(spark, "staging"), "pairs")
+    # No valid line lacks an id; said here, both uses below share one shuffle of the endpoints.
+    graph_ids = G.endpoints(parsed_e.where(F.col("valid")), ["path"]).where(F.col("id").isNotNull()).select(
         F.col("path").alias("graph_path"), "id"
     )
     label_ids = (
@@ -449,18 +452,21 @@ def label_file_coverage(spark: SparkSession, data_dir: str, out_dir: str | None
             (F.min("state") != F.max("state")).alias("conflict"),
         )
     )
-    g = pairs.join(graph_ids, "graph_path").withColumn("in_graph", F.lit(True))
-    lab = pairs.join(label_ids, "labels_path").withColumn("labelled", F.lit(True))
-    both = g.join(lab, [*PAIR, "id"], "full")
-    stats = both.groupBy(*PAIR).agg(
-        F.count_if(F.col("in_graph").isNotNull()).alias("graph_vertices"),
-        F.count_if(F.col("labelled").isNotNull()).alias("labelled_ids"),
-        F.count_if(F.col("in_graph").isNotNull() & F.col("labelled").isNull()).alias("missing"),
-        F.count_if(F.col("labelled").isNotNull() & F.col("in_graph").isNull()).alias("extra"),
+    # A pair's vertices are those of its graph: only the labels are joined to the pairs, and a graph is
+    # not copied for each of its labellings.
+    sizes = graph_ids.groupBy("graph_path").agg(F.count(F.lit(1)).alias("graph_vertices"))
+    claimed = pairs.join(label_ids, "labels_path").join(
+        graph_ids.withColumn("in_graph", F.lit(True)), ["graph_path", "id"], "left"
+    )
+    stats = claimed.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("labelled_ids"),
+        F.count("in_graph").alias("known"),
         F.count_if(F.col("odd") == 1).alias("other_states"),
         F.count_if(F.col("conflict")).alias("conflicting"),
     )
-    out = pairs.join(stats, PAIR, "left").fillna(0)
+    out = pairs.join(sizes, "graph_path", "left").join(stats, PAIR, "left").fillna(0)
+    out = out.withColumn("missing", F.col("graph_vertices") - F.col("known"))
+    out = out.withColumn("extra", F.col("labelled_ids") - F.col("known"))
     return out.select(
         *PAIR,
         *[F.col(c).cast("long").alias(c) for c in ["graph_vertices", "labelled_ids", "missing", "extra", "other_states", "conflicting"]],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.functions.parse import parse_pair, strict_integer
+from graphsets.sources.workspace import fresh_dir
 
 def parse_edge_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """``(path, line_no, line)`` → ``(path, line_no, src, dst, valid[, line])``; ids null when invalid."""
@@ -58,19 +59,27 @@ def label_conflicts(parsed_labels: DataFrame) -> DataFrame:
     line number at which a valid line gives an id a state different from an
     earlier line's. Only files with a conflict have a row.
 
-    Each state's first line per id is pre-aggregated map-side, so an id
-    repeated on a huge share of the lines is never gathered in one task; the
-    first conflict is then the second-earliest of those first lines.
+    Most ids have one state only. Those with several are found by a grouping that is pre-aggregated
+    map-side, and stored. A few of them are then known to be few and are broadcast to the lines, so
+    an id repeated on a huge share of the lines is not gathered in one task. The first conflict is
+    the second-earliest of the lines where an id gets a state for the first time.
     """
+    spark = parsed_labels.sparkSession
     valid = parsed_labels.where(F.col("valid"))
-    per_state = valid.groupBy("path", "id", "state").agg(F.min("line_no").alias("first_seen"))
-    per_id = per_state.groupBy("path", "id").agg(
-        F.count(F.lit(1)).alias("n_states"), F.min("first_seen").alias("first_line")
+    several = (
+        valid.groupBy("path", "id")
+        .agg(F.min("line_no").alias("first_line"), (F.min("state") != F.max("state")).alias("several"))
+        .where("several")
+        .drop("several")
+    )
+    folder = fresh_dir(spark, "conflicts")
+    several.write.parquet(folder)
+    several = spark.read.schema(several.schema).parquet(folder)
+    per_state = valid.join(several, ["path", "id"]).groupBy("path", "id", "state", "first_line").agg(
+        F.min("line_no").alias("first_seen")
     )
-    conflicted = per_id.where(F.col("n_states") > 1)
     later = (
-        per_state.join(conflicted, ["path", "id"])
-        .where(F.col("first_seen") > F.col("first_line"))
+        per_state.where(F.col("first_seen") > F.col("first_line"))
         .groupBy("path", "id")
         .agg(F.min("first_seen").alias("first_conflict_line"))
     )

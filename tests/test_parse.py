@@ -77,6 +77,17 @@ def test_file_quality_and_conflicts(spark):
     assert (c["f"]["conflicting_ids"], c["f"]["first_conflict_line"]) == (1, 4)
 
 
+def test_conflicts_among_many_states(spark, tmp_path):
+    rows = [("f", 1, "1,1"), ("f", 2, "1,1"), ("f", 5, "1,0"), ("f", 4, "1,-1"), ("f", 3, "2,1"), ("f", 9, "2,7"), ("f", 6, "x"), ("g", 1, "1,0")]
+    lines = spark.createDataFrame([*rows, *rows], "path STRING, line_no BIGINT, line STRING")
+    L.parse_label_lines(lines).write.parquet(str(tmp_path / "label_lines"))
+    found = L.label_conflicts(spark.read.parquet(str(tmp_path / "label_lines")))
+    assert [tuple(r) for r in found.collect()] == [("f", 2, 4)]
+    # All lines meet the conflicting ids only, and are not compared with themselves.
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("valid#") == 1
+    assert L.label_conflicts(L.parse_label_lines(lines.where("path = 'g'"))).collect() == []
+
+
 def test_read_edges_from_files(spark, tmp_path):
     (tmp_path / "g.csv").write_text("1,2\n2,3\r\n3,1,extra\n")
     rows = sorted(tuple(r) for r in L.read_edges(spark, str(tmp_path / "g.csv")).collect())
