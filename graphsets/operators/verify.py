@@ -171,10 +171,16 @@ def verify_mis(
     )
 
     seen = [
-        F.struct(F.col(end).alias("id"), (proper & F.col(f"{other}_in")).alias("covered"), proper.alias("proper"))
+        F.struct(
+            F.col(end).alias("id"),
+            F.col(f"{end}_in").alias("member"),
+            (proper & F.col(f"{other}_in")).alias("covered"),
+            proper.alias("proper"),
+        )
         for end, other in (("src", "dst"), ("dst", "src"))
     ]
-    ends = tagged.select(*keys, F.inline(F.array(*seen))).groupBy(*keys, "id").agg(
+    # A member needs no neighbour and is never unlabelled, so its ends are not gathered.
+    ends = tagged.select(*keys, F.inline(F.array(*seen))).where(~F.col("member")).groupBy(*keys, "id").agg(
         F.bool_or("covered").alias("covered"), F.bool_or("proper").alias("proper")
     )
     on_edge = F.coalesce(F.col("proper") if ignore_self_loops else F.col("proper").isNotNull(), F.lit(False))

@@ -82,3 +82,13 @@ def test_verdict_reads_the_edges_once(spark, tmp_path):
     assert not [f for f in verdict.inputFiles() if str(tmp_path) in f]
     # The missing id of the last edge is a vertex without a label.
     assert tuple(verdict.first()) == (False, "independence", 1, 1, 1, 1, 1, 0)
+
+
+def test_ends_of_members_are_not_gathered(spark):
+    # 1 and 4 are members, 6 and 7 have no label, and 5 is on a loop only.
+    e, st = _inputs(spark, [(1, 2), (1, 2), (2, 1), (1, 3), (4, 4), (5, 5), (6, 1), (3, 7)], [1, -1, -1, 1, -1])
+    verdict = V.verify_mis(st, e)
+    assert tuple(verdict.first()) == (False, "independence", 0, 1, 1, 0, 2, 0)
+    assert tuple(V.verify_mis(st, e, ignore_self_loops=True).first()) == (False, "maximality", 0, 0, 0, 1, 2, 0)
+    plan = verdict._jdf.queryExecution().optimizedPlan().toString()
+    assert "NOT member#" in plan[: plan.index("Generate inline")]
